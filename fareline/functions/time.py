@@ -88,7 +88,7 @@ def week_start(ts: Column | str) -> Column:
 def hour_start(ts: Column | str) -> Column:
     """``ts`` truncated to the clock hour, staying ``timestamp_ntz``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("HOUR", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

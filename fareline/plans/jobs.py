@@ -1,15 +1,27 @@
 """Runnable jobs: each takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir/<name>.parquet`` by declared schema and returns the report's lazy
 DataFrame. Keyword arguments override the report's defaults.
+
+Jobs that land tables (staging, validation, deduplication, the full report
+run) write below ``output`` when given, else into a fresh folder under the
+session's ``spark.checkpoint.dir``, and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fareline.plans import reports
+from fareline.plans import enrichment, quality, reports, summaries, timeseries
+from fareline.session import new_work_dir
+from fareline.sources import staging
+from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from fareline.sources.sinks import write_report, write_table
 from fareline.sources.tables import Tables
 
+# ---------------------------------------------------------------- the six reports
+
 
 def trips_with_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
@@ -41,3 +53,266 @@ def peak_passenger_hours(spark: SparkSession, tables_dir: str, **params) -> Data
 
 def top_tip_days(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return reports.top_tip_days(Tables(spark, tables_dir).trips, **params)
+
+
+def write_all_reports(
+    trips: DataFrame,
+    zones: DataFrame,
+    output: str,
+    overrides: dict[str, dict] | None = None,
+) -> dict[str, str]:
+    """Write the six reports as CSV folders below ``output``.
+
+    ``overrides`` maps a report name to keyword arguments replacing its
+    defaults (study period, destination, boundaries, k). Trips are read
+    lazily; each report prunes the scan to its own columns and pickup range.
+    Returns report name -> folder.
+    """
+    o = overrides or {}
+    plans = {
+        "max_tip_trips": reports.max_tip_trips(trips, zones, **o.get("max_tip_trips", {})),
+        "monthly_max_toll_trips": reports.monthly_max_toll_trips(
+            trips, zones, **o.get("monthly_max_toll_trips", {})
+        ),
+        "period_averages_by_zone": reports.period_averages_by_zone(
+            trips, zones, **o.get("period_averages_by_zone", {})
+        ),
+        "period_averages_by_location": reports.period_averages_by_location(
+            trips, **o.get("period_averages_by_location", {})
+        ),
+        "peak_passenger_hours": reports.peak_passenger_hours(trips, **o.get("peak_passenger_hours", {})),
+        "top_tip_days": reports.top_tip_days(trips, **o.get("top_tip_days", {})),
+    }
+    folders = {}
+    for name, df in plans.items():
+        folders[name] = f"{output}/{name}"
+        write_report(df, folders[name])
+    return folders
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Load trips and zones once, write all six report folders, and return one row
+    per report with its folder and the row count read back from it."""
+    output = output or new_work_dir(spark, "reports")
+    t = Tables(spark, tables_dir)
+    folders = write_all_reports(t.trips, t.zones, output)
+    counts = [
+        spark.read.option("header", True)
+        .csv(path)
+        .agg(F.count("*").alias("Rows"))
+        .select(F.lit(name).alias("Report"), F.lit(path).alias("Folder"), "Rows")
+        for name, path in folders.items()
+    ]
+    out = counts[0]
+    for df in counts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+# ---------------------------------------------------------------- staging and validation
+
+
+def stage_trip_inputs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "landed")
+    t = Tables(spark, tables_dir)
+    return staging.stage_inputs(spark, t.path("trips"), t.path("zones"), target)
+
+
+CHECKED_SCHEMA = T.StructType(
+    TRIP_SCHEMA.fields + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+)
+
+
+def validate_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Write clean trips to ``output/outcome=valid`` and rejected ones, with their
+    reason, to ``output/outcome=quarantine`` in one pass; return every row read
+    back with its reason (null when clean)."""
+    output = output or new_work_dir(spark, "validated")
+    t = Tables(spark, tables_dir)
+    checked = enrichment.classify_trips(t.trips, t.zones, **params)
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    write_table(checked.withColumn("outcome", outcome), output, partition_by=["outcome"])
+    return spark.read.schema(CHECKED_SCHEMA).parquet(output).select(*TRIP_COLUMNS, "reason")
+
+
+def trips_without_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrichment.trips_without_zone(t.trips, t.zones)
+
+
+def max_tip_trips_per_destination(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrichment.max_tip_trips_per_destination(t.trips, t.zones, **params)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def dedupe_trips(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the deduplicated trips table, replacing earlier output, and read it back."""
+    output = output or new_work_dir(spark, "deduplicated")
+    write_table(quality.dedupe_trips(Tables(spark, tables_dir).trips), output)
+    return spark.read.schema(TRIP_SCHEMA).parquet(output)
+
+
+def duplicate_trip_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_trip_groups(Tables(spark, tables_dir).trips)
+
+
+def trip_amount_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.trip_amount_consistency(Tables(spark, tables_dir).trips)
+
+
+def fare_per_mile_outliers(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return quality.fare_per_mile_outliers(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.zone_name_collisions(Tables(spark, tables_dir).zones)
+
+
+def stray_period_trips(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return quality.stray_period_trips(Tables(spark, tables_dir).trips, **params)
+
+
+def null_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_field_profile(Tables(spark, tables_dir).trips)
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.zone_pair_flows(Tables(spark, tables_dir).trips, **params)
+
+
+def monthly_revenue_by_borough(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.monthly_revenue_by_borough(t.trips, t.zones, **params)
+
+
+def revenue_rollup_by_borough_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.revenue_rollup_by_borough_zone(t.trips, t.zones, **params)
+
+
+def daily_trip_counts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.daily_trip_counts(Tables(spark, tables_dir).trips, **params)
+
+
+def average_speed_by_hour(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.average_speed_by_hour(Tables(spark, tables_dir).trips, **params)
+
+
+def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.tip_rate_by_payment_type(t.trips, t.payment_types, **params)
+
+
+def fare_by_rate_code(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.fare_by_rate_code(t.trips, t.rate_codes, **params)
+
+
+def airport_trip_summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.airport_trip_summary(t.trips, t.zones, **params)
+
+
+def trip_duration_by_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.trip_duration_by_zone(Tables(spark, tables_dir).trips, **params)
+
+
+def vendor_monthly_summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.vendor_monthly_summary(Tables(spark, tables_dir).trips, **params)
+
+
+def weekday_hour_passenger_grid(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.weekday_hour_passenger_grid(Tables(spark, tables_dir).trips, **params)
+
+
+def daily_tip_percentage(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.daily_tip_percentage(Tables(spark, tables_dir).trips, **params)
+
+
+def tumbling_window_means(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.tumbling_window_means(Tables(spark, tables_dir).trips, **params)
+
+
+def passenger_count_distribution(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.passenger_count_distribution(Tables(spark, tables_dir).trips, **params)
+
+
+def trip_distance_histogram(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.trip_distance_histogram(Tables(spark, tables_dir).trips, **params)
+
+
+def refund_summary_by_month(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.refund_summary_by_month(t.trips, t.payment_types, **params)
+
+
+def period_averages_by_borough(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.period_averages_by_borough(t.trips, t.zones, **params)
+
+
+def busiest_pickup_zones_by_month(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.busiest_pickup_zones_by_month(t.trips, t.zones, **params)
+
+
+def top_destinations_per_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.top_destinations_per_zone(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_peak_hours(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.zone_peak_hours(Tables(spark, tables_dir).trips, **params)
+
+
+def hourly_zone_pickups(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.hourly_zone_pickups(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_share_of_borough(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.zone_share_of_borough(t.trips, t.zones, **params)
+
+
+def weekday_hour_trip_pivot(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.weekday_hour_trip_pivot(Tables(spark, tables_dir).trips, **params)
+
+
+def longest_trips_top_k(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return summaries.longest_trips_top_k(Tables(spark, tables_dir).trips, **params)
+
+
+# ---------------------------------------------------------------- time series
+
+
+def running_daily_revenue(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.running_daily_revenue(Tables(spark, tables_dir).trips, **params)
+
+
+def day_over_day_trip_change(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.day_over_day_trip_change(Tables(spark, tables_dir).trips, **params)
+
+
+def month_over_month_zone_growth(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.month_over_month_zone_growth(Tables(spark, tables_dir).trips, **params)
+
+
+def sliding_window_trip_counts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.sliding_window_trip_counts(Tables(spark, tables_dir).trips, **params)
+
+
+def weekly_zone_rankings(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.weekly_zone_rankings(Tables(spark, tables_dir).trips, **params)
+
+
+def rolling_7day_average_trips(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.rolling_7day_average_trips(Tables(spark, tables_dir).trips, **params)
+
+
+def longest_pickup_gap_per_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return timeseries.longest_pickup_gap_per_zone(Tables(spark, tables_dir).trips, **params)
