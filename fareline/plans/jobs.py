@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.plans import enrichment, quality, reports, summaries, timeseries
+from fareline.plans import enrichment, graphs, quality, reports, sketches, summaries, timeseries
 from fareline.session import new_work_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -316,3 +316,53 @@ def rolling_7day_average_trips(spark: SparkSession, tables_dir: str, **params) -
 
 def longest_pickup_gap_per_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return timeseries.longest_pickup_gap_per_zone(Tables(spark, tables_dir).trips, **params)
+
+
+# ---------------------------------------------------------------- sketches and fits
+
+
+def approx_fare_percentiles_by_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.approx_fare_percentiles_by_zone(Tables(spark, tables_dir).trips, **params)
+
+
+def approx_distinct_zone_pairs_by_day(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.approx_distinct_zone_pairs_by_day(Tables(spark, tables_dir).trips, **params)
+
+
+def approx_distinct_destinations_per_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.approx_distinct_destinations_per_zone(Tables(spark, tables_dir).trips, **params)
+
+
+def approx_median_duration_by_hour(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.approx_median_duration_by_hour(Tables(spark, tables_dir).trips, **params)
+
+
+def approx_top_pickup_zones(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.approx_top_pickup_zones(Tables(spark, tables_dir).trips, **params)
+
+
+def sample_trips_by_month(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.sample_trips_by_month(Tables(spark, tables_dir).trips, **params)
+
+
+def fare_distance_fit(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return sketches.fare_distance_fit(Tables(spark, tables_dir).trips, **params)
+
+
+# ---------------------------------------------------------------- trip graph
+
+
+def zone_connected_groups(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return graphs.zone_connected_groups(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_flow_pagerank(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return graphs.zone_flow_pagerank(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_reachability_hops(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return graphs.zone_reachability_hops(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_communities(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return graphs.zone_communities(Tables(spark, tables_dir).trips, **params)
