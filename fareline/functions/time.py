@@ -96,3 +96,20 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` as the zoned ``timestamp`` of the same wall-clock time in
+    UTC, whatever the session time zone. Event-time watermarks need a zoned
+    timestamp; hour and minute boundaries are the same in both."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts))
+
+
+def wall_clock(instant: Column | str) -> Column:
+    """Inverse of ``wall_clock_instant``: back to ``timestamp_ntz``."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
