@@ -11,8 +11,16 @@ def write_report(df: DataFrame, path: str) -> None:
     Overwrite mode removes the earlier output only when the new write commits,
     so a failed run leaves the previous report readable. A sorted report keeps
     its order across the part files because the sort range-partitions it.
+    Blanks around text are kept (Spark's CSV writer trims them by default),
+    so names such as a zone ending in a space are written byte for byte.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

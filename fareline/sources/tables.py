@@ -25,7 +25,13 @@ from fareline.sources.schema import (
 def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet or headed CSV and return exactly ``schema``'s columns, cast by name."""
     if path.lower().endswith(".csv"):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         raw = spark.read.parquet(path)
     present = {c.lower(): c for c in raw.columns}
