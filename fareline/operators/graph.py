@@ -62,7 +62,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-11,
     max_iterations: int = 2000,
     steps_per_checkpoint: int = 10,
 ) -> DataFrame:
@@ -75,7 +75,8 @@ def pagerank(
     null destination per dangling vertex, and every vertex has a zero-weight
     self edge so each appears in the aggregate; the dangling total is then a
     window over the aggregated rows (one per vertex). Power iteration stops
-    when the L1 change of a step falls below ``tolerance``.
+    when the L1 change of a step falls below ``tolerance``; the remaining L1
+    error is then below ``tolerance * damping / (1 - damping)``.
     """
     vertices, edges, small = _prepare(vertices, edges.select("src", "dst", "weight"))
     n = vertices.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.time import TimeLike, in_period
 from fareline.operators.lookups import lookup
+from fareline.operators.periods import in_range
 from fareline.operators.ranking import rows_at_group_max
 from fareline.plans import defaults as D
 from fareline.plans.reports import with_zone_names
@@ -56,7 +57,7 @@ def max_tip_trips_per_destination(
 ) -> DataFrame:
     """For every destination zone name, all trips in range at that name's highest
     tip; IDs sharing a name form one group and a null name is left out."""
-    named = with_zone_names(trips.where(in_period(PICKUP, start, end)), zones)
+    named = with_zone_names(in_range(trips, start, end), zones)
     return rows_at_group_max(named.where(F.col("Destination").isNotNull()), ["Destination"], "tip_amount")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareline.functions.time import TimeLike
 from fareline.operators import graph
 from fareline.plans import defaults as D
-from fareline.plans.summaries import in_range
+from fareline.operators.periods import in_range
 from fareline.session import checkpoint_root
 
 # Default starting zone of the reachability report: the busiest pickup zone.

@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 from fareline.functions.money import cents
 from fareline.functions.time import TimeLike, in_period
+from fareline.operators.quantiles import exact_percentiles
 from fareline.plans import defaults as D
-from fareline.plans.summaries import YEAR_SQL, in_range
+from fareline.operators.periods import in_range
+from fareline.plans.summaries import YEAR_SQL
 from fareline.sources.schema import FARE_PART_COLUMNS, TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -77,19 +79,21 @@ def fare_per_mile_outliers(
     """Trips whose fare per mile lies beyond ``fence`` interquartile ranges outside
     the quartiles, over trips with a positive distance and fare.
 
-    The quartiles are exact (linear interpolation) and computed once as scalar
-    subqueries; the outlier filter then runs in parallel over all candidates.
+    The quartiles are exact (linear interpolation), found by distributed
+    narrowing so no task ever holds all the ratios; the outlier filter then
+    runs in parallel over all candidates with the fences as literals.
     """
     candidates = (
         in_range(trips, start, end)
         .where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
         .select(*TRIP_COLUMNS, (F.col("fare_amount") / F.col("trip_distance")).alias("Fare_Per_Mile"))
     )
-    quartiles = candidates.select(F.percentile("Fare_Per_Mile", F.array(F.lit(0.25), F.lit(0.75)))).scalar()
-    q1, q3 = quartiles[0], quartiles[1]
-    spread = (q3 - q1) * F.lit(fence)
+    q1, q3 = exact_percentiles(candidates, "Fare_Per_Mile", [0.25, 0.75])
+    if q1 is None:
+        return candidates.limit(0)
+    spread = (q3 - q1) * fence
     fpm = F.col("Fare_Per_Mile")
-    return candidates.where((fpm < q1 - spread) | (fpm > q3 + spread))
+    return candidates.where((fpm < F.lit(q1 - spread)) | (fpm > F.lit(q3 + spread)))
 
 
 FARE_PER_MILE_OUTLIERS_SQL = f"""

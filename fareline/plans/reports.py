@@ -26,11 +26,11 @@ from fareline.functions.time import (
     as_datetime,
     bucket_start,
     hour_label,
-    in_period,
     period_label,
     period_start,
 )
 from fareline.operators.lookups import lookup_both_roles
+from fareline.operators.periods import in_range
 from fareline.operators.ranking import (
     best_row_per_group,
     ranks_to_columns,
@@ -65,7 +65,7 @@ def max_tip_trips(
     The zone joins come before the maximum, so a trip with an unknown pickup
     zone cannot win. Ties and repeated rows are all returned.
     """
-    named = with_zone_names(trips.where(in_period(PICKUP, start, end)), zones)
+    named = with_zone_names(in_range(trips, start, end), zones)
     candidates = named.where(F.col("Destination") == F.lit(destination))
     return rows_at_max(candidates, "tip_amount")
 
@@ -96,12 +96,12 @@ def monthly_max_toll_trips(
     winner with an unknown zone removes its month rather than promoting the
     runner-up.
     """
-    candidates = trips.where(in_period(PICKUP, start, end) & (F.col("tolls_amount") != 0))
+    candidates = in_range(trips, start, end).where(F.col("tolls_amount") != 0)
     order = [("tolls_amount", "desc"), (PICKUP, "asc")] + [
         (c, "asc") for c in TRIP_COLUMNS if c not in ("tolls_amount", PICKUP)
     ]
     best = best_row_per_group(candidates, [F.year(PICKUP), F.month(PICKUP)], order)
-    return with_zone_names(best.select(*TRIP_COLUMNS), zones).orderBy(PICKUP)
+    return with_zone_names(best.select(*TRIP_COLUMNS), zones)
 
 
 MONTHLY_MAX_TOLL_TRIPS_SQL = """
@@ -147,7 +147,7 @@ def period_averages_by_zone(
     Unknown or null IDs drop the trip (inner lookups); a null name drops it
     too, and different IDs sharing one name count as the same zone.
     """
-    named = with_zone_names(trips.where(in_period(PICKUP, start, end)), zones)
+    named = with_zone_names(in_range(trips, start, end), zones)
     moved = named.where(F.col("Start") != F.col("Destination"))
     return (
         moved.groupBy(period_start(PICKUP, start, days).alias("Interval_Start"))
@@ -187,10 +187,7 @@ def period_averages_by_location(
     ``Interval_Start`` is the boundary as ``yyyy-MM-dd HH:mm:ss`` text.
     """
     bounds = sorted(as_datetime(b) for b in boundaries)
-    kept = trips.where(
-        in_period(PICKUP, bounds[0], bounds[-1])
-        & ~F.col("PULocationID").eqNullSafe(F.col("DOLocationID"))
-    )
+    kept = in_range(trips, bounds[0], bounds[-1]).where(~F.col("PULocationID").eqNullSafe(F.col("DOLocationID")))
     return (
         kept.groupBy(bucket_start(PICKUP, bounds).alias("__bucket"))
         .agg(
@@ -245,7 +242,7 @@ def peak_passenger_hours(
     hours has nulls in the missing ranks.
     """
     cells = (
-        trips.where(in_period(PICKUP, start, end))
+        in_range(trips, start, end)
         .groupBy(F.dayofweek(PICKUP).alias("Day_Of_Week"), F.hour(PICKUP).alias("Hour"))
         .agg(F.avg("passenger_count").alias("score"))
     )
@@ -299,7 +296,8 @@ def top_tip_days(
         raise ValueError("top_tip_days needs a range inside one calendar year")
     months = [int(m) for m in months]
     cells = (
-        trips.where(in_period(PICKUP, start, end) & F.month(PICKUP).isin(months))
+        in_range(trips, start, end)
+        .where(F.month(PICKUP).isin(months))
         .groupBy(F.month(PICKUP).alias("Month"), F.dayofmonth(PICKUP).alias("Day"))
         .agg(F.avg(percentage("tip_amount", "fare_amount")).alias("score"))
     )

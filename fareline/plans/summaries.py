@@ -17,11 +17,11 @@ from fareline.functions.time import (
     TimeLike,
     hour_label,
     hour_start,
-    in_period,
     minutes_between,
     period_start,
 )
 from fareline.operators.lookups import lookup
+from fareline.operators.periods import in_range
 from fareline.operators.ranking import ranks_to_columns, top_k_per_group
 from fareline.plans import defaults as D
 
@@ -34,10 +34,6 @@ YEAR_SQL = (
 )
 
 
-def in_range(trips: DataFrame, start: TimeLike, end: TimeLike) -> DataFrame:
-    return trips.where(in_period(PICKUP, start, end))
-
-
 def _year_month():
     return [F.year(PICKUP).alias("Year"), F.month(PICKUP).alias("Month")]
 

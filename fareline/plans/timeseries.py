@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.time import TimeLike, hour_start, ts_literal, week_start
 from fareline.plans import defaults as D
-from fareline.plans.summaries import YEAR_SQL, in_range
+from fareline.operators.periods import in_range
+from fareline.plans.summaries import YEAR_SQL
 
 PICKUP = "tpep_pickup_datetime"
 

@@ -2,9 +2,11 @@
 
 Trips are written as Parquet split into ``pickup_month=yyyy-MM`` folders, so a
 report over one period reads only that period's folders (partition pruning)
-and, inside them, only the row groups whose pickup range matches (the rows are
-range-partitioned on pickup time before the write, which keeps each file's
-min/max statistics narrow). Nothing is filtered, cleaned or deduplicated.
+and, inside them, only the row groups whose pickup range matches: each task
+sorts its own rows by month and pickup time before writing, which keeps every
+file's min/max statistics narrow without shuffling the trips. Raw files hold
+one landing month each, so a task writes to few month folders. Nothing is
+filtered, cleaned or deduplicated.
 """
 
 from __future__ import annotations
@@ -32,10 +34,9 @@ def land_trips(trips: DataFrame, target: str) -> None:
     Overwrite replaces the folder only when the write commits, so a rerun after
     a stop part-way leaves exactly one copy of every row.
     """
-    shuffle_parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         with_pickup_month(trips)
-        .repartitionByRange(shuffle_parts, F.col(PICKUP).asc_nulls_last())
+        .sortWithinPartitions("pickup_month", PICKUP)
         .write.mode("overwrite")
         .partitionBy("pickup_month")
         .parquet(target)

@@ -78,3 +78,24 @@ def test_run_all_reports_writes_six_folders(spark, tmp_path, sf_tiny):
     header = open([os.path.join(out, "top_tip_days", f) for f in sorted(os.listdir(os.path.join(out, "top_tip_days")))
                    if f.endswith(".csv")][0]).readline().strip()
     assert header == "Month,Top1,Top2,Top3,Top4,Top5"
+
+
+def test_reports_on_landed_trips_prune_months_and_agree(spark, tmp_path, sf_tiny):
+    from fareline.plans import reports
+    from fareline.sources.tables import Tables
+
+    target = str(tmp_path / "landed")
+    jobs.stage_trip_inputs(spark, sf_tiny, target=target)
+    landed = read_landed_trips(spark, f"{target}/trips")
+    raw = Tables(spark, sf_tiny)
+    zones = raw.zones
+    on_landed = reports.max_tip_trips(landed, zones)
+    plan = on_landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "2022-03" in plan
+    assert on_landed.columns == reports.max_tip_trips(raw.trips, zones).columns
+    assert Counter(tuple(r) for r in on_landed.collect()) == Counter(
+        tuple(r) for r in reports.max_tip_trips(raw.trips, zones).collect()
+    )
+    a = [tuple(r) for r in reports.peak_passenger_hours(landed).collect()]
+    b = [tuple(r) for r in reports.peak_passenger_hours(raw.trips).collect()]
+    assert a == b

@@ -7,7 +7,7 @@ from tests.compare import assert_matches_sql
 
 CASES = [
     (jobs.max_tip_trips, reports.MAX_TIP_TRIPS_SQL, False),
-    (jobs.monthly_max_toll_trips, reports.MONTHLY_MAX_TOLL_TRIPS_SQL, True),
+    (jobs.monthly_max_toll_trips, reports.MONTHLY_MAX_TOLL_TRIPS_SQL, False),
     (jobs.period_averages_by_zone, reports.PERIOD_AVERAGES_BY_ZONE_SQL, True),
     (jobs.period_averages_by_location, reports.PERIOD_AVERAGES_BY_LOCATION_SQL, True),
     (jobs.peak_passenger_hours, reports.PEAK_PASSENGER_HOURS_SQL, True),
