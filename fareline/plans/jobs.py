@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.plans import enrichment, graphs, quality, reports, sketches, summaries, timeseries
+from fareline.plans import enrichment, graphs, models, quality, reports, sketches, summaries, timeseries
 from fareline.session import new_work_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -366,3 +366,30 @@ def zone_reachability_hops(spark: SparkSession, tables_dir: str, **params) -> Da
 
 def zone_communities(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return graphs.zone_communities(Tables(spark, tables_dir).trips, **params)
+
+
+# ---------------------------------------------------------------- models
+
+
+def tip_given_classifier(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    new_work_dir(spark, "models")
+    return models.tip_given_classifier(Tables(spark, tables_dir).trips, **params)
+
+
+def fare_prediction_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    new_work_dir(spark, "models")
+    return models.fare_prediction_model(Tables(spark, tables_dir).trips, **params)
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    new_work_dir(spark, "models")
+    return models.trip_duration_model(Tables(spark, tables_dir).trips, **params)
+
+
+def demand_profile_clusters(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    new_work_dir(spark, "models")
+    return models.demand_profile_clusters(Tables(spark, tables_dir).trips, **params)
+
+
+def zone_hour_demand_forecast(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return models.zone_hour_demand_forecast(Tables(spark, tables_dir).trips, **params)
