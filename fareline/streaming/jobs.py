@@ -63,7 +63,8 @@ SLIDING_ZONE_COUNTS = KeyedTable(
 )
 
 
-def _at(table: KeyedTable, path: str) -> KeyedTable:
+def table_at(table: KeyedTable, path: str) -> KeyedTable:
+    """One of the keyed result tables above, stored at ``path``."""
     return KeyedTable(path, table.keys, table.schema)
 
 
@@ -134,7 +135,7 @@ def _start_keyed(
 
 
 def _run_keyed(spark, plan, table, landing_dir, output, pattern, max_files_per_trigger) -> DataFrame:
-    table = _at(table, f"{output}/table")
+    table = table_at(table, f"{output}/table")
     query = _start_keyed(spark, plan, table, landing_dir, f"{output}/checkpoint", pattern, max_files_per_trigger, None)
     query.awaitTermination()
     return table.read(spark)
@@ -142,10 +143,34 @@ def _run_keyed(spark, plan, table, landing_dir, output, pattern, max_files_per_t
 
 def start_hourly_pickups(spark, landing_dir, table_path, checkpoint, pattern="*.parquet",
                          max_files_per_trigger=None, trigger=None) -> StreamingQuery:
-    return _start_keyed(spark, hourly_pickups_plan, _at(HOURLY_PICKUPS, table_path), landing_dir, checkpoint,
+    return _start_keyed(spark, hourly_pickups_plan, table_at(HOURLY_PICKUPS, table_path), landing_dir, checkpoint,
                         pattern, max_files_per_trigger, trigger)
 
 
+def start_zone_revenue_totals(spark, landing_dir, table_path, checkpoint, pattern="*.parquet",
+                              max_files_per_trigger=None, trigger=None) -> StreamingQuery:
+    return _start_keyed(spark, zone_revenue_totals_plan, table_at(ZONE_REVENUE_TOTALS, table_path), landing_dir,
+                        checkpoint, pattern, max_files_per_trigger, trigger)
+
+
+def start_max_tip_per_destination(spark, landing_dir, table_path, checkpoint, pattern="*.parquet",
+                                  max_files_per_trigger=None, trigger=None) -> StreamingQuery:
+    return _start_keyed(spark, max_tip_per_destination_plan, table_at(MAX_TIP_PER_DESTINATION, table_path),
+                        landing_dir, checkpoint, pattern, max_files_per_trigger, trigger)
+
+
+def start_monthly_report_refresh(spark, landing_dir, table_path, checkpoint, pattern="*.parquet",
+                                 max_files_per_trigger=None, trigger=None) -> StreamingQuery:
+    return _start_keyed(spark, monthly_report_plan, table_at(MONTHLY_REPORT, table_path), landing_dir, checkpoint,
+                        pattern, max_files_per_trigger, trigger)
+
+
+def start_sliding_zone_counts(spark, landing_dir, table_path, checkpoint, pattern="*.parquet",
+                              max_files_per_trigger=None, trigger=None) -> StreamingQuery:
+    return _start_keyed(spark, sliding_zone_counts_plan, table_at(SLIDING_ZONE_COUNTS, table_path), landing_dir,
+                        checkpoint, pattern, max_files_per_trigger, trigger)
+
+
 def streaming_hourly_pickups(spark: SparkSession, landing_dir: str, output: str | None = None,
                              pattern: str = TRIPS_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-zone hourly pickup counts kept current as trip files land."""

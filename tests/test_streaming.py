@@ -94,3 +94,22 @@ def test_late_rows_are_dropped_after_the_watermark(spark, tmp_path, data_root):
     )
     for r in rows:
         assert r.Trips == june[r.Hour_Start]
+
+
+def test_continuous_query_keeps_table_current(spark, tmp_path, data_root):
+    source = os.path.join(data_root, "sf0.001", "trips.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(str(landing), source, FIRST)
+    table_path, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    query = sjobs.start_zone_revenue_totals(spark, str(landing), table_path, checkpoint,
+                                            trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _land(str(landing), source, SECOND)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    table = sjobs.table_at(sjobs.ZONE_REVENUE_TOTALS, table_path).read(spark)
+    assert_same_rows([tuple(r) for r in table.collect()],
+                     _expected(str(landing), CASES["streaming_zone_revenue_totals"]), tol=1e-9)
