@@ -10,7 +10,7 @@ the edge join only when the vertex count, checked once, allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.lookups import BROADCAST_ROW_LIMIT
@@ -70,13 +70,16 @@ def pagerank(
     vertices without out-weight is spread evenly over all vertices. Ranks sum
     to 1.
 
-    Every step is one broadcast join of the edge table with the ranks and one
-    aggregate by destination. Dangling rank travels along an extra edge to a
-    null destination per dangling vertex, and every vertex has a zero-weight
-    self edge so each appears in the aggregate; the dangling total is then a
-    window over the aggregated rows (one per vertex). Power iteration stops
-    when the L1 change of a step falls below ``tolerance``; the remaining L1
-    error is then below ``tolerance * damping / (1 - damping)``.
+    With teleport and dangling rank both spread uniformly, the ranks equal
+    the "leaky" iteration ``x = (1 - d) / N + d * P^T x`` (dangling rank simply
+    dropped) divided by its sum, so no step needs a global total: a step is
+    one broadcast join of the transition table with the ranks and one
+    aggregate by destination. Every vertex carries a zero-weight self edge so
+    it appears in each step. Steps run in blocks between checkpoints; power
+    iteration stops when a whole block changes the ranks by less than
+    ``tolerance`` in L1 (a single step then changes them by less still, and
+    the remaining error is below ``tolerance * d / (1 - d)``), and the result
+    is normalised once.
     """
     vertices, edges, small = _prepare(vertices, edges.select("src", "dst", "weight"))
     n = vertices.count()
@@ -84,31 +87,25 @@ def pagerank(
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     moves = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-    dangling = vertices.join(out_weight, vertices.id == out_weight.src, "left_anti").select(
-        F.col("id").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"), F.lit(1.0).alias("p")
-    )
     keep = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
-    transitions = moves.unionByName(dangling).unionByName(keep).checkpoint()
+    transitions = moves.unionByName(keep).checkpoint()
 
     base, d = (1.0 - damping) / n, damping
-    everything = Window.partitionBy()
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank"))
+    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    settled = ranks
     for step in range(1, max_iterations + 1):
-        flow = (
+        ranks = (
             transitions.join(_small(ranks, small), transitions.src == ranks.id)
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        spread = F.coalesce(F.sum(F.when(F.col("dst").isNull(), F.col("c"))).over(everything), F.lit(0.0))
-        previous = ranks
-        ranks = flow.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(d) * (F.col("c") + spread / F.lit(n))).alias("rank")).where(
-            F.col("id").isNotNull()
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(base) + F.lit(d) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
         )
         if step % steps_per_checkpoint == 0 or step == max_iterations:
             ranks = ranks.checkpoint()
-            if _l1_change(ranks, previous) < tolerance:
+            if _l1_change(ranks, settled) < tolerance:
                 break
-    return ranks
+            settled = ranks
+    total = ranks.select(F.sum("rank")).scalar()
+    return ranks.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def _l1_change(new: DataFrame, old: DataFrame) -> float:
