@@ -20,10 +20,10 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``dim`` holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for any
-    size of table.
+    The check only asks whether a row exists past the first ``max_rows``, so
+    it reads at most ``max_rows + 1`` rows whatever the size of the table.
     """
-    return dim.limit(max_rows + 1).count() <= max_rows
+    return dim.offset(max_rows).isEmpty()
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
