@@ -15,8 +15,11 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(r) for r in con.sql(sql).fetchall()]
 
 
