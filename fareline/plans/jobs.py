@@ -393,3 +393,8 @@ def demand_profile_clusters(spark: SparkSession, tables_dir: str, **params) -> D
 
 def zone_hour_demand_forecast(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return models.zone_hour_demand_forecast(Tables(spark, tables_dir).trips, **params)
+
+
+def borough_pair_flows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return summaries.borough_pair_flows(t.trips, t.zones, **params)

@@ -729,3 +729,41 @@ FROM trips WHERE {YEAR_SQL} AND trip_distance IS NOT NULL
 ORDER BY Rank
 LIMIT 10
 """
+
+
+def borough_pair_flows(
+    trips: DataFrame, zones: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END
+) -> DataFrame:
+    """The coarse origin-destination matrix: trips, fare sum and mean distance per
+    (pickup borough, drop-off borough). IDs that are null or missing from the
+    lookup, and zones without a borough, fall in the null borough on their
+    side. Pairs of IDs are aggregated first, so the borough lookups join a few
+    thousand rows, not the trips."""
+    pairs = (
+        in_range(trips, start, end)
+        .groupBy("PULocationID", "DOLocationID")
+        .agg(
+            F.count("*").alias("Trips"),
+            F.sum("fare_amount").alias("Total_Fare"),
+            F.sum("trip_distance").alias("__distance"),
+            F.count("trip_distance").alias("__distances"),
+        )
+    )
+    named = lookup(pairs, zones, "PULocationID", "LocationID", {"Borough": "Pickup_Borough"}, "left")
+    named = lookup(named, zones, "DOLocationID", "LocationID", {"Borough": "Dropoff_Borough"}, "left")
+    return named.groupBy("Pickup_Borough", "Dropoff_Borough").agg(
+        F.sum("Trips").alias("Trips"),
+        F.sum("Total_Fare").alias("Total_Fare"),
+        (F.sum("__distance") / F.sum("__distances")).alias("Mean_Distance"),
+    )
+
+
+BOROUGH_PAIR_FLOWS_SQL = f"""
+SELECT pz.Borough AS Pickup_Borough, dz.Borough AS Dropoff_Borough, count(*) AS Trips,
+       sum(t.fare_amount) AS Total_Fare, avg(t.trip_distance) AS Mean_Distance
+FROM trips t
+LEFT JOIN zones pz ON t.PULocationID = pz.LocationID
+LEFT JOIN zones dz ON t.DOLocationID = dz.LocationID
+WHERE {YEAR_SQL.replace("tpep", "t.tpep")}
+GROUP BY 1, 2
+"""

@@ -4,8 +4,8 @@ changes, sliding and rolling windows, rankings per week and pickup gaps.
 Windows run over aggregated rows (one per zone and day, month or week), never
 over raw trips, so a window partition is bounded by the calendar, not by
 how many trips a hot zone holds. The one report that must look at
-consecutive raw pickups, ``longest_pickup_gap_per_zone``, splits each zone's
-timeline into hourly slices first.
+consecutive pickups, ``longest_pickup_gap_per_zone``, collapses repeated
+times and splits each zone's timeline into hourly slices first.
 """
 
 from __future__ import annotations
@@ -203,35 +203,38 @@ def longest_pickup_gap_per_zone(
     """Per pickup zone with at least two pickups: the longest time between two
     consecutive pickups and the pickup that opens it (earliest on ties).
 
-    Two levels keep every window small: gaps inside each (zone, clock hour)
-    slice come from ``lag`` within the slice; gaps that cross slices come from
-    each slice's first and last pickup, windowed per zone over at most one
-    row per hour.
+    Repeated pickup times are first collapsed into one row with a count (a
+    partial aggregate, so copies never gather in one task); a time seen twice
+    is a gap of 0. Two levels then keep every window small: gaps inside each
+    (zone, clock hour) slice come from ``lag`` over the slice's distinct
+    times; gaps that cross slices come from each slice's first and last
+    pickup, windowed per zone over at most one row per hour.
     """
-    rows = (
+    times = (
         in_range(trips, start, end)
         .where(F.col("PULocationID").isNotNull())
-        .select("PULocationID", F.col(PICKUP).alias("ts"), hour_start(PICKUP).alias("slice"))
+        .groupBy("PULocationID", F.col(PICKUP).alias("ts"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("slice", hour_start("ts"))
     )
     inner = Window.partitionBy("PULocationID", "slice").orderBy("ts")
-    gaps = rows.select(
+    prev = F.lag("ts").over(inner)
+    gaps = times.select(
         "PULocationID",
         "slice",
         "ts",
-        F.lag("ts").over(inner).alias("prev"),
+        F.when(
+            prev.isNotNull(),
+            F.struct((-F.timestamp_diff("SECOND", prev, F.col("ts"))).alias("neg_gap"), prev.alias("gap_start")),
+        ).alias("step"),
+        F.when(
+            F.col("n") > 1, F.struct(F.lit(0).cast("long").alias("neg_gap"), F.col("ts").alias("gap_start"))
+        ).alias("repeat"),
     )
     slices = gaps.groupBy("PULocationID", "slice").agg(
         F.min("ts").alias("first"),
         F.max("ts").alias("last"),
-        F.min(
-            F.when(
-                F.col("prev").isNotNull(),
-                F.struct(
-                    (-F.timestamp_diff("SECOND", F.col("prev"), F.col("ts"))).alias("neg_gap"),
-                    F.col("prev").alias("gap_start"),
-                ),
-            )
-        ).alias("inner_best"),
+        F.least(F.min("step"), F.min("repeat")).alias("inner_best"),
     )
     across = Window.partitionBy("PULocationID").orderBy("slice")
     prev_last = F.lag("last").over(across)

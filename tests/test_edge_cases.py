@@ -153,3 +153,26 @@ def test_top_tip_days_refuses_two_years(spark):
 
     with pytest.raises(ValueError):
         reports.top_tip_days(trips_df(spark, []), start="2022-06-01", end="2023-02-01")
+
+
+def test_pickup_gaps_with_copies_and_hour_slices(spark):
+    from fareline.plans import timeseries
+
+    rows = [
+        trip(PULocationID=4, pickup="2022-02-01 10:00:00"),
+        trip(PULocationID=4, pickup="2022-02-01 10:00:00"),
+        trip(PULocationID=5, pickup="2022-02-01 10:00:00"),
+        trip(PULocationID=6, pickup="2022-02-01 10:59:00"),
+        trip(PULocationID=6, pickup="2022-02-01 13:00:30"),
+        trip(PULocationID=6, pickup="2022-02-01 13:10:00"),
+        trip(PULocationID=7, pickup="2022-02-01 08:00:00"),
+        trip(PULocationID=7, pickup="2022-02-01 08:30:00"),
+        trip(PULocationID=7, pickup="2022-02-01 09:00:00"),
+    ]
+    got = {r.PULocationID: (r.Gap_Seconds, r.Gap_Start)
+           for r in timeseries.longest_pickup_gap_per_zone(trips_df(spark, rows)).collect()}
+    assert got == {
+        4: (0, T(2022, 2, 1, 10, 0, 0)),
+        6: (7290, T(2022, 2, 1, 10, 59, 0)),
+        7: (1800, T(2022, 2, 1, 8, 0, 0)),
+    }

@@ -18,6 +18,7 @@ CASES = [
     (jobs.stray_period_trips, quality.STRAY_PERIOD_TRIPS_SQL, True),
     (jobs.null_field_profile, quality.NULL_FIELD_PROFILE_SQL, False),
     (jobs.zone_pair_flows, summaries.ZONE_PAIR_FLOWS_SQL, False),
+    (jobs.borough_pair_flows, summaries.BOROUGH_PAIR_FLOWS_SQL, False),
     (jobs.monthly_revenue_by_borough, summaries.MONTHLY_REVENUE_BY_BOROUGH_SQL, False),
     (jobs.revenue_rollup_by_borough_zone, summaries.REVENUE_ROLLUP_BY_BOROUGH_ZONE_SQL, False),
     (jobs.daily_trip_counts, summaries.DAILY_TRIP_COUNTS_SQL, True),
