@@ -1,12 +1,13 @@
 """A keyed result table maintained by micro-batches.
 
 Streaming aggregates run in update mode: each micro-batch emits the current
-value of every key it changed. ``KeyedTable.write_batch`` lands those rows in
-a folder named by the batch id, replacing the folder if the batch is
-replayed after a failure, so every batch is written exactly once. Reading the
-table keeps, per key, the row of the latest batch. Each batch writes only the
-keys it touched, so the cost of a batch follows the new data, not the size of
-the table.
+value of every key it changed. ``KeyedTable.write_batch`` appends those rows
+under a folder named by the batch id. Reading the table keeps, per key, the
+row of the latest batch. A batch replayed after a failure reads the same
+files from the same restored state, so it appends the same rows again for the
+same batch id, and the latest-row read is unchanged: the table needs no
+deletes. Each batch writes only the keys it touched, so the cost of a batch
+follows the new data, not the size of the table.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class KeyedTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: land this batch's changed rows under its batch id."""
         cols = [f.name for f in self.schema.fields]
-        batch.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        batch.select(*cols).write.mode("append").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the latest row of every key."""
@@ -44,6 +45,7 @@ class KeyedTable:
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest")
         )
+        # Rows of one key and batch are identical, so which copy max_by keeps does not matter.
         return latest.select(*self.keys, *[F.col(f"__latest.{v}").alias(v) for v in values]).select(
             *[f.name for f in self.schema.fields]
         )
