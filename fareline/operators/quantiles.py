@@ -1,57 +1,109 @@
 """Exact quantiles of one column without gathering the column in one place.
 
 Spark's exact ``percentile`` merges a map of every distinct value into a
-single task. Here the k-th smallest value is found by narrowing instead: a
+single task. Here each wanted rank is found by narrowing instead: a
 ``percentile_approx`` pass (a mergeable summary with a guaranteed rank error)
-brackets the target rank, one counting pass fixes how many values lie below
-the bracket, and the bracket shrinks by a large factor each round. Once it
-holds few rows they are sorted and the exact rank is taken. Only a handful of
-numbers per round reach the driver.
+brackets the rank, a counting pass fixes how many values lie below the
+bracket, and the bracket shrinks by a large factor per round. All ranks share
+the rounds: one summary job and one counting job per round serve every rank.
+Once every bracket holds few rows (or cannot shrink because it holds few
+distinct values), one job counts each distinct value inside each bracket
+(copies collapse before the shuffle), runs a cumulative count per bracket and
+reads the exact ranks. Only a handful of numbers per round reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Summary accuracy of the narrowing passes: rank error at most count / ACCURACY.
 ACCURACY = 20_000
-# A bracket holding at most this many rows is sorted to read the exact rank.
+# A bracket holding at most this many rows is numbered directly.
 SMALL_BAND = 50_000
 
 
-def kth_smallest(values: DataFrame, column: str, k: int, count: int) -> float:
-    """The ``k``-th smallest (0-based) non-null value of ``column``; ``count`` is the
-    number of non-null values."""
+@dataclass
+class _Bracket:
+    rank: int  # wanted 0-based rank among all values
+    lo: float | None = None  # bracket bounds (inclusive); None = unbounded
+    hi: float | None = None
+    below: int = 0  # values under the bracket
+    size: int = 0  # values inside the bracket
+    value: float | None = None  # found early when the bracket collapses to one value
+    stuck: bool = False  # the bracket stopped shrinking
+
+    def inside(self, v: Column) -> Column:
+        cond = F.lit(True)
+        if self.lo is not None:
+            cond = cond & (v >= F.lit(self.lo))
+        if self.hi is not None:
+            cond = cond & (v <= F.lit(self.hi))
+        return cond
+
+
+def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], count: int) -> dict[int, float]:
+    """The values at the given 0-based ``ranks`` of the non-null ``column``;
+    ``count`` is the number of non-null values."""
     v = F.col(column)
-    band, below, size = values, 0, count
-    lower = upper = None
-    while size > SMALL_BAND:
-        q = (k - below + 0.5) / size
-        margin = 2.0 / ACCURACY
-        probs = [max(q - margin, 0.0), min(q + margin, 1.0)]
-        lo, hi = band.agg(F.percentile_approx(v, probs, ACCURACY)).first()[0]
-        stats = band.agg(
-            F.count_if(v < lo).alias("under"),
-            F.count_if((v >= lo) & (v <= hi)).alias("inside"),
-        ).first()
-        if not (stats.under <= k - below < stats.under + stats.inside):
+    brackets = [_Bracket(rank=k, size=count) for k in sorted(set(ranks))]
+    margin = 2.0 / ACCURACY
+    while True:
+        active = [b for b in brackets if b.value is None and not b.stuck and b.size > SMALL_BAND]
+        if not active:
             break
-        if lo == hi:
-            return float(lo)
-        if stats.inside >= size:
+        sketches = []
+        for i, b in enumerate(active):
+            q = (b.rank - b.below + 0.5) / b.size
+            probs = [max(q - margin, 0.0), min(q + margin, 1.0)]
+            sketches.append(F.percentile_approx(F.when(b.inside(v), v), probs, ACCURACY).alias(f"q{i}"))
+        bounds = values.agg(*sketches).first()
+        counts = []
+        for i, b in enumerate(active):
+            lo, hi = bounds[f"q{i}"]
+            counts.append(F.count_if(b.inside(v) & (v < F.lit(lo))).alias(f"u{i}"))
+            counts.append(F.count_if(b.inside(v) & (v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"n{i}"))
+        tallies = values.agg(*counts).first()
+        progressed = False
+        for i, b in enumerate(active):
+            lo, hi = bounds[f"q{i}"]
+            under, inside = tallies[f"u{i}"], tallies[f"n{i}"]
+            if not (under <= b.rank - b.below < under + inside) or inside >= b.size:
+                b.stuck = True  # few distinct values: resolved by counting them below
+                continue
+            progressed = True
+            if lo == hi:
+                b.value = float(lo)
+                continue
+            b.lo, b.hi, b.below, b.size = float(lo), float(hi), b.below + under, inside
+        if not progressed:
             break
-        below += stats.under
-        size = stats.inside
-        lower, upper = lo, hi
-        band = band.where((v >= lo) & (v <= hi))
-    if lower is not None:
-        band = values.where((v >= lower) & (v <= upper))
-    row = band.select(v).orderBy(v).offset(k - below).limit(1).first()
-    return float(row[0])
+    pending = [b for b in brackets if b.value is None]
+    if pending:
+        tagged = None
+        for i, b in enumerate(pending):
+            part = values.where(b.inside(v)).select(F.lit(i).alias("__b"), v.alias("__v"))
+            tagged = part if tagged is None else tagged.unionByName(part)
+        counts = tagged.groupBy("__b", "__v").agg(F.count("*").alias("__c"))
+        upto = F.sum("__c").over(
+            Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        wanted = F.lit(None).cast("long")
+        for i, b in enumerate(pending):
+            wanted = F.when(F.col("__b") == i, F.lit(b.rank - b.below)).otherwise(wanted)
+        hits = (
+            counts.withColumn("__upto", upto)
+            .where((F.col("__upto") > wanted) & (F.col("__upto") - F.col("__c") <= wanted))
+            .collect()
+        )
+        found = {int(r["__b"]): float(r["__v"]) for r in hits}
+        for i, b in enumerate(pending):
+            b.value = found[i]
+    return {b.rank: b.value for b in brackets}
 
 
 def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
@@ -63,20 +115,18 @@ def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]
     n = values.count()
     if n == 0:
         return [None for _ in probabilities]
-    cache: dict[int, float] = {}
-
-    def at(rank: int) -> float:
-        if rank not in cache:
-            cache[rank] = kth_smallest(values, "v", rank, n)
-        return cache[rank]
-
+    positions = [(n - 1) * float(p) for p in probabilities]
+    ranks = set()
+    for pos in positions:
+        ranks.add(math.floor(pos))
+        ranks.add(min(math.floor(pos) + 1, n - 1))
+    at = kth_smallest(values, "v", sorted(ranks), n)
     out = []
-    for p in probabilities:
-        pos = (n - 1) * float(p)
+    for pos in positions:
         low = math.floor(pos)
         frac = pos - low
-        value = at(low)
+        value = at[low]
         if frac > 0:
-            value = value + (at(min(low + 1, n - 1)) - value) * frac
+            value = value + (at[min(low + 1, n - 1)] - value) * frac
         out.append(value)
     return out

@@ -36,3 +36,12 @@ def test_empty_and_single(spark):
     assert quantiles.exact_percentiles(empty, "x", [0.5]) == [None]
     one = spark.createDataFrame([(4.0,)], "x double")
     assert quantiles.exact_percentiles(one, "x", [0.25, 0.75]) == [4.0, 4.0]
+
+
+def test_heavy_copies_resolve_by_counting(spark, small_band):
+    # Two values repeated thousands of times: the brackets cannot shrink.
+    values = [1.0] * 3000 + [2.0] * 2000 + [5.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    got = quantiles.exact_percentiles(df, "x", [0.1, 0.5, 0.6, 0.99, 1.0])
+    want = np.percentile(values, [10, 50, 60, 99, 100], method="linear")
+    assert got == pytest.approx(list(want))
