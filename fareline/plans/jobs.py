@@ -372,22 +372,18 @@ def zone_communities(spark: SparkSession, tables_dir: str, **params) -> DataFram
 
 
 def tip_given_classifier(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    new_work_dir(spark, "models")
     return models.tip_given_classifier(Tables(spark, tables_dir).trips, **params)
 
 
 def fare_prediction_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    new_work_dir(spark, "models")
     return models.fare_prediction_model(Tables(spark, tables_dir).trips, **params)
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    new_work_dir(spark, "models")
     return models.trip_duration_model(Tables(spark, tables_dir).trips, **params)
 
 
 def demand_profile_clusters(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    new_work_dir(spark, "models")
     return models.demand_profile_clusters(Tables(spark, tables_dir).trips, **params)
 
 

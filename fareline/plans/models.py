@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from fareline.functions.time import TimeLike, minutes_between
 from fareline.operators.periods import in_range
 from fareline.plans import defaults as D
+from fareline.session import checkpoint_root
 from fareline.sources.schema import TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -66,7 +67,7 @@ def _encoder() -> OneHotEncoder:
     )
 
 
-def _metrics_row(spark, model_name: str, split: str, scored: DataFrame, label: str, kind: str) -> DataFrame:
+def _metrics_row(model_name: str, split: str, scored: DataFrame, label: str, kind: str) -> DataFrame:
     if kind == "classification":
         auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(scored)
         stats = scored.agg(
@@ -87,13 +88,13 @@ def _metrics_row(spark, model_name: str, split: str, scored: DataFrame, label: s
 
 
 def _fit_and_report(name: str, rows: DataFrame, stages: list, label: str, kind: str, seed: int) -> DataFrame:
+    checkpoint_root(rows.sparkSession)
     train, test = _split(rows, seed)
     train = train.checkpoint()
     test = test.checkpoint()
     model = Pipeline(stages=stages).fit(train)
-    spark = rows.sparkSession
-    return _metrics_row(spark, name, "train", model.transform(train), label, kind).unionByName(
-        _metrics_row(spark, name, "test", model.transform(test), label, kind)
+    return _metrics_row(name, "train", model.transform(train), label, kind).unionByName(
+        _metrics_row(name, "test", model.transform(test), label, kind)
     )
 
 
@@ -186,6 +187,7 @@ def demand_profile_clusters(
             *[F.count_if(F.hour(PICKUP) == h).alias(f"h{h}") for h in range(24)],
         )
     )
+    checkpoint_root(trips.sparkSession)
     shares = counts.select(
         "PULocationID", "Trips", *[(F.col(f"h{h}") / F.col("Trips")).alias(f"s{h}") for h in range(24)]
     ).checkpoint()
