@@ -115,3 +115,44 @@ def test_random_tables_match_sql(spark, tmp_path, job, sql, ordered, data):
 
 def test_columns_are_declared_order():
     assert len(TRIP_COLUMNS) == len(TRIP_ARROW.names) and TRIP_ARROW.names == TRIP_COLUMNS
+
+
+# IDs of the test zones whose names are present and unique.
+UNIQUE_NAMED = st.sampled_from([1, 2, 3, 4, 7, 8])
+
+
+@st.composite
+def known_zone_rows(draw):
+    n = draw(st.integers(1, 25))
+    rows = []
+    for _ in range(n):
+        pickup = draw(st.sampled_from(TIMES[:9]))
+        rows.append({
+            "VendorID": 1, "tpep_pickup_datetime": pickup,
+            "tpep_dropoff_datetime": pickup + dt.timedelta(minutes=10),
+            "passenger_count": 1.0, "trip_distance": draw(st.sampled_from([0.0, 1.5, 4.25, None])),
+            "RatecodeID": 1.0, "store_and_fwd_flag": "N",
+            "PULocationID": draw(UNIQUE_NAMED), "DOLocationID": draw(UNIQUE_NAMED), "payment_type": 2,
+            "fare_amount": 5.0, "extra": 0.0, "mta_tax": 0.5, "tip_amount": 0.0, "tolls_amount": 0.0,
+            "improvement_surcharge": 0.3, "total_amount": draw(st.sampled_from([5.8, -5.8, 12.3, None])),
+            "congestion_surcharge": 0.0, "airport_fee": 0.0,
+        })
+    return rows
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=known_zone_rows())
+def test_zone_and_location_periods_agree_when_names_are_unique(spark, tmp_path, rows):
+    folder = str(tmp_path / uuid.uuid4().hex)
+    write_tables(folder, rows, 2)
+    by_zone = {r.Interval_Start.strftime("%Y-%m-%d %H:%M:%S"): (r.Average_Trip_Distance, r.Average_Total_Amount)
+               for r in jobs.period_averages_by_zone(spark, folder).collect()
+               if r.Interval_Start < dt.datetime(2022, 6, 30)}
+    by_id = {r.Interval_Start: (r.Average_Trip_Distance, r.Average_Total_Amount)
+             for r in jobs.period_averages_by_location(spark, folder).collect()
+             if r.Interval_Start < "2022-06-30"}
+    assert by_zone.keys() == by_id.keys()
+    for key, (d1, t1) in by_zone.items():
+        d2, t2 = by_id[key]
+        assert (d1 is None and d2 is None) or abs(d1 - d2) < 1e-9
+        assert (t1 is None and t2 is None) or abs(t1 - t2) < 1e-9
