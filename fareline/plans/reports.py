@@ -46,10 +46,11 @@ PEAK_NAMES = ["Highest_Peak", "Second_Highest_Peak", "Third_Highest_Peak"]
 
 
 def with_zone_names(trips: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
-    """Trips followed by ``Start`` (pickup zone name) and ``Destination`` (drop-off
-    zone name). Inner: a trip whose either ID is null or unknown is left out."""
+    """The 19 trip columns followed by ``Start`` (pickup zone name) and
+    ``Destination`` (drop-off zone name). Inner: a trip whose either ID is null
+    or unknown is left out."""
     roles = [("PULocationID", "Zone", "Start"), ("DOLocationID", "Zone", "Destination")]
-    return lookup_both_roles(trips, zones, "LocationID", roles, how)
+    return lookup_both_roles(trips.select(*TRIP_COLUMNS), zones, "LocationID", roles, how)
 
 
 def max_tip_trips(

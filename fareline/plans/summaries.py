@@ -24,6 +24,7 @@ from fareline.operators.lookups import lookup
 from fareline.operators.periods import in_range
 from fareline.operators.ranking import ranks_to_columns, top_k_per_group
 from fareline.plans import defaults as D
+from fareline.sources.schema import TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -707,7 +708,7 @@ def longest_trips_top_k(trips: DataFrame, start: TimeLike = D.YEAR_START, end: T
     ``orderBy(...).limit(k)`` plans a take-ordered: every task keeps its own k
     best rows and only those reach the final merge.
     """
-    cols = trips.columns
+    cols = TRIP_COLUMNS
     order = [F.desc("trip_distance"), F.asc_nulls_last(PICKUP)] + [
         F.asc_nulls_last(c) for c in cols if c not in ("trip_distance", PICKUP)
     ]

@@ -54,8 +54,9 @@ def land_zones(zones: DataFrame, target: str) -> None:
 
 
 def stage_inputs(spark: SparkSession, trips_path: str, zones_path: str, target: str) -> DataFrame:
-    """Land trips under ``target/trips`` and zones under ``target/zones``; return
-    the landed trips as read back."""
-    land_trips(read_trips(spark, trips_path), f"{target}/trips")
-    land_zones(read_zones(spark, zones_path), f"{target}/zones")
-    return read_landed_trips(spark, f"{target}/trips")
+    """Land trips under ``target/trips.parquet`` and zones under
+    ``target/zones.parquet``, so ``target`` is itself a tables folder every job
+    can read (with month pruning); return the landed trips as read back."""
+    land_trips(read_trips(spark, trips_path), f"{target}/trips.parquet")
+    land_zones(read_zones(spark, zones_path), f"{target}/zones.parquet")
+    return read_landed_trips(spark, f"{target}/trips.parquet")

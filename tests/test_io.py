@@ -8,7 +8,7 @@ from fareline.sources.schema import TRIP_COLUMNS
 from fareline.sources.sinks import write_report
 from fareline.sources.staging import read_landed_trips
 from fareline.sources.tables import read_zones
-from tests.compare import duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.rows import zones_df
 
 
@@ -32,14 +32,14 @@ def test_staging_keeps_every_row_and_reruns_cleanly(spark, tmp_path, odd_dir):
     for r in got:
         assert r[19] == (None if r[1] is None else r[1].strftime("%Y-%m"))
     assert landed.columns == TRIP_COLUMNS + ["pickup_month"]
-    zones = spark.read.parquet(f"{target}/zones").collect()
+    zones = spark.read.parquet(f"{target}/zones.parquet").collect()
     assert Counter(tuple(r) for r in zones) == Counter(duckdb_rows(odd_dir, "SELECT * FROM zones"))
 
 
 def test_landed_table_prunes_months(spark, tmp_path, sf_tiny):
     target = str(tmp_path / "landed")
     jobs.stage_trip_inputs(spark, sf_tiny, target=target)
-    march = read_landed_trips(spark, f"{target}/trips").where("pickup_month = '2022-03'")
+    march = read_landed_trips(spark, f"{target}/trips.parquet").where("pickup_month = '2022-03'")
     plan = march._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_month" in plan
     assert march.count() == duckdb_rows(
@@ -86,7 +86,7 @@ def test_reports_on_landed_trips_prune_months_and_agree(spark, tmp_path, sf_tiny
 
     target = str(tmp_path / "landed")
     jobs.stage_trip_inputs(spark, sf_tiny, target=target)
-    landed = read_landed_trips(spark, f"{target}/trips")
+    landed = read_landed_trips(spark, f"{target}/trips.parquet")
     raw = Tables(spark, sf_tiny)
     zones = raw.zones
     on_landed = reports.max_tip_trips(landed, zones)
@@ -99,3 +99,13 @@ def test_reports_on_landed_trips_prune_months_and_agree(spark, tmp_path, sf_tiny
     a = [tuple(r) for r in reports.peak_passenger_hours(landed).collect()]
     b = [tuple(r) for r in reports.peak_passenger_hours(raw.trips).collect()]
     assert a == b
+
+
+def test_landed_folder_is_a_tables_folder(spark, tmp_path, sf_tiny):
+    target = str(tmp_path / "landed")
+    jobs.stage_trip_inputs(spark, sf_tiny, target=target)
+    for job in (jobs.max_tip_trips, jobs.longest_trips_top_k, jobs.trips_with_zone_names, jobs.daily_trip_counts):
+        landed = job(spark, target)
+        raw = job(spark, sf_tiny)
+        assert landed.columns == raw.columns
+        assert_same_rows([tuple(r) for r in landed.collect()], [tuple(r) for r in raw.collect()])
