@@ -217,9 +217,9 @@ def zone_hour_demand_forecast(
     forecast as 0 and have no row.
     """
     rows = in_range(trips, start, end).where(F.col("PULocationID").isNotNull())
-    last = rows.select(F.max(PICKUP)).scalar()
-    horizon = F.make_timestamp_ntz(F.year(last), F.month(last), F.dayofmonth(last), F.hour(last), F.lit(0), F.lit(0))
-    horizon = F.timestamp_add("HOUR", F.lit(1), horizon)
+    last = F.max(PICKUP)
+    next_hour = F.make_timestamp_ntz(F.year(last), F.month(last), F.dayofmonth(last), F.hour(last), F.lit(0), F.lit(0))
+    horizon = rows.select(F.timestamp_add("HOUR", F.lit(1), next_hour)).scalar()
     history_start = F.timestamp_add("DAY", F.lit(-7 * weeks), horizon)
     history = rows.where((F.col(PICKUP) >= history_start) & (F.col(PICKUP) < horizon))
     hours_before = F.floor(F.timestamp_diff("SECOND", F.col(PICKUP), horizon) / F.lit(3600.0))
