@@ -9,7 +9,10 @@ the rounds: one summary job and one counting job per round serve every rank.
 Once every bracket holds few rows (or cannot shrink because it holds few
 distinct values), one job counts each distinct value inside each bracket
 (copies collapse before the shuffle), runs a cumulative count per bracket and
-reads the exact ranks. Only a handful of numbers per round reach the driver.
+reads the exact ranks. After the first round only the rows inside the
+brackets are kept (checkpointed), so the source is read a fixed number of
+times however many rounds run. Only a handful of numbers per round reach the
+driver.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.session import checkpoint_root
+
 # Summary accuracy of the narrowing passes: rank error at most count / ACCURACY.
 ACCURACY = 20_000
 # A bracket holding at most this many rows is numbered directly.
@@ -50,6 +55,7 @@ def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], count: in
     """The values at the given 0-based ``ranks`` of the non-null ``column``;
     ``count`` is the number of non-null values."""
     v = F.col(column)
+    checkpoint_root(values.sparkSession)
     brackets = [_Bracket(rank=k, size=count) for k in sorted(set(ranks))]
     margin = 2.0 / ACCURACY
     while True:
@@ -82,6 +88,14 @@ def kth_smallest(values: DataFrame, column: str, ranks: Sequence[int], count: in
             b.lo, b.hi, b.below, b.size = float(lo), float(hi), b.below + under, inside
         if not progressed:
             break
+        # Later rounds need only the rows inside the brackets: keep them once
+        # (a small fraction of the column) instead of reading the source again.
+        open_brackets = [b for b in brackets if b.value is None]
+        if open_brackets:
+            keep = F.lit(False)
+            for b in open_brackets:
+                keep = keep | b.inside(v)
+            values = values.where(keep).checkpoint()
     pending = [b for b in brackets if b.value is None]
     if pending:
         tagged = None
