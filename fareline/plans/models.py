@@ -153,7 +153,8 @@ def fare_prediction_model(
         inputCols=["v_hour", "v_weekday", "v_pickup", "v_dropoff", "trip_distance"], outputCol="features"
     )
     lr = LinearRegression(featuresCol="features", labelCol="total_amount", regParam=0.01, maxIter=50)
-    return _fit_and_report("fare_prediction_model", rows, [_encoder(), assembler, lr], "total_amount", "regression", seed)
+    stages = [_encoder(), assembler, lr]
+    return _fit_and_report("fare_prediction_model", rows, stages, "total_amount", "regression", seed)
 
 
 def trip_duration_model(
@@ -199,7 +200,8 @@ def demand_profile_clusters(
     for idx, c in enumerate(centers):
         centre = F.when(F.col("Cluster") == idx, F.array(*[F.lit(x) for x in c])).otherwise(centre)
     distance = F.sqrt(sum((F.col(f"s{h}") - centre[h]) ** 2 for h in range(24)))
-    peak = F.array_position(F.array(*[F.col(f"s{h}") for h in range(24)]), F.greatest(*[F.col(f"s{h}") for h in range(24)])) - 1
+    hourly = [F.col(f"s{h}") for h in range(24)]
+    peak = F.array_position(F.array(*hourly), F.greatest(*hourly)) - 1
     return clustered.select(
         "PULocationID", "Trips", "Cluster", peak.cast("int").alias("Peak_Hour"), distance.alias("Distance_To_Centre")
     )

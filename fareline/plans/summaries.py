@@ -574,7 +574,9 @@ SELECT PULocationID, Rank, DOLocationID, Trips FROM r WHERE Rank <= 5
 """
 
 
-def zone_peak_hours(trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, k: int = 3) -> DataFrame:
+def zone_peak_hours(
+    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, k: int = 3
+) -> DataFrame:
     """Per pickup zone, the ``k`` hours of the day with the most pickups (ties to
     the lower hour), as hour-range labels."""
     counts = (
@@ -701,7 +703,9 @@ GROUP BY h.Hour ORDER BY h.Hour
 """
 
 
-def longest_trips_top_k(trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, k: int = 10) -> DataFrame:
+def longest_trips_top_k(
+    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, k: int = 10
+) -> DataFrame:
     """The ``k`` trips with the longest recorded distance, ranked 1..k; ties go to
     the earlier pickup, then the other columns ascending with nulls last.
 
