@@ -35,6 +35,57 @@ def as_datetime(value: TimeLike) -> dt.datetime:
     return dt.datetime.fromisoformat(value)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``.
+
+    Built from the date and time fields, so no time zone is involved: Spark's
+    ``timestamp_diff``/``timestamp_add`` pass ``timestamp_ntz`` values through
+    the session zone, which moves wall-clock times that fall in a daylight
+    saving gap by an hour.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(_MICROS_PER_DAY)
+        + F.hour(ts).cast("long") * F.lit(_MICROS_PER_HOUR)
+        + F.minute(ts).cast("long") * F.lit(_MICROS_PER_MINUTE)
+        + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    )
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The ``timestamp_ntz`` at ``micros`` wall-clock microseconds since 1970-01-01;
+    inverse of ``epoch_micros``."""
+    day = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    rest = micros - day * F.lit(_MICROS_PER_DAY)
+    date = F.date_from_unix_date(day.cast("int"))
+    seconds = (rest % F.lit(_MICROS_PER_MINUTE)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(rest / F.lit(_MICROS_PER_HOUR)).cast("int"),
+        F.floor((rest % F.lit(_MICROS_PER_HOUR)) / F.lit(_MICROS_PER_MINUTE)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (wall clock), rounded down."""
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000))
+
+
+def add_seconds(ts: Column, seconds: Column) -> Column:
+    """``ts`` plus a number of seconds, on the wall clock."""
+    return from_epoch_micros(epoch_micros(ts) + seconds.cast("long") * F.lit(1_000_000))
+
+
 def in_period(ts: Column | str, start: TimeLike, end: TimeLike) -> Column:
     """Half-open range ``start <= ts < end``; null times fall outside."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -45,10 +96,10 @@ def period_start(ts: Column | str, origin: TimeLike, days: int) -> Column:
     """Start of the fixed-width period holding ``ts``; periods begin at ``origin``
     and every ``days`` days after it (a tumbling window anchored on ``origin``)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    width = int(days) * 86400
-    origin_col = ts_literal(origin)
-    elapsed = F.timestamp_diff("SECOND", origin_col, ts)
-    return F.timestamp_add("SECOND", F.floor(elapsed / F.lit(width)) * F.lit(width), origin_col)
+    width = int(days) * _MICROS_PER_DAY
+    origin_micros = epoch_micros(ts_literal(origin))
+    periods = F.floor((epoch_micros(ts) - origin_micros) / F.lit(width))
+    return from_epoch_micros(origin_micros + periods * F.lit(width))
 
 
 def bucket_start(ts: Column | str, boundaries: Sequence[TimeLike]) -> Column:
@@ -95,10 +146,8 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative when ``end`` is earlier."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
-
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(60_000_000.0)
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def wall_clock_instant(ts: Column | str) -> Column:
@@ -106,10 +155,10 @@ def wall_clock_instant(ts: Column | str) -> Column:
     UTC, whatever the session time zone. Event-time watermarks need a zoned
     timestamp; hour and minute boundaries are the same in both."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def wall_clock(instant: Column | str) -> Column:
     """Inverse of ``wall_clock_instant``: back to ``timestamp_ntz``."""
     instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return from_epoch_micros(F.unix_micros(instant))

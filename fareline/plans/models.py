@@ -27,7 +27,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.time import TimeLike, minutes_between
+from fareline.functions.time import TimeLike, add_seconds, minutes_between, seconds_between
 from fareline.operators.periods import in_range
 from fareline.plans import defaults as D
 from fareline.session import checkpoint_root
@@ -221,14 +221,14 @@ def zone_hour_demand_forecast(
     rows = in_range(trips, start, end).where(F.col("PULocationID").isNotNull())
     last = F.max(PICKUP)
     next_hour = F.make_timestamp_ntz(F.year(last), F.month(last), F.dayofmonth(last), F.hour(last), F.lit(0), F.lit(0))
-    horizon = rows.select(F.timestamp_add("HOUR", F.lit(1), next_hour)).scalar()
-    history_start = F.timestamp_add("DAY", F.lit(-7 * weeks), horizon)
+    horizon = rows.select(add_seconds(next_hour, F.lit(3600))).scalar()
+    history_start = add_seconds(horizon, F.lit(-7 * 86400 * weeks))
     history = rows.where((F.col(PICKUP) >= history_start) & (F.col(PICKUP) < horizon))
-    hours_before = F.floor(F.timestamp_diff("SECOND", F.col(PICKUP), horizon) / F.lit(3600.0))
+    hours_before = F.floor(seconds_between(F.col(PICKUP), horizon) / F.lit(3600))
     slot = F.pmod(F.lit(-1) - hours_before, F.lit(168))
     counts = history.groupBy("PULocationID", slot.alias("slot")).agg(F.count("*").alias("n"))
     return counts.select(
         "PULocationID",
-        F.timestamp_add("HOUR", F.col("slot"), horizon).alias("Hour_Start"),
+        add_seconds(horizon, F.col("slot") * F.lit(3600)).alias("Hour_Start"),
         (F.col("n") / F.lit(float(weeks))).alias("Forecast_Trips"),
     )

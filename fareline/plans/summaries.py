@@ -162,7 +162,7 @@ def average_speed_by_hour(trips: DataFrame, start: TimeLike = D.YEAR_START, end:
     """Per pickup hour: distance over meter time (a ratio of sums, in mph), over
     trips with a positive distance and a drop-off after the pickup."""
     rows = in_range(trips, start, end).where((F.col("trip_distance") > 0) & (F.col(DROPOFF) > F.col(PICKUP)))
-    hours = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF)) / F.lit(3_600_000_000.0)
+    hours = minutes_between(PICKUP, DROPOFF) / F.lit(60.0)
     return (
         rows.groupBy(F.hour(PICKUP).alias("Hour"))
         .agg(F.count("*").alias("Trips"), (F.sum("trip_distance") / F.sum(hours)).alias("Mean_Speed_Mph"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.time import TimeLike, hour_start, ts_literal, week_start
+from fareline.functions.time import TimeLike, hour_start, seconds_between, ts_literal, week_start
 from fareline.plans import defaults as D
 from fareline.operators.periods import in_range
 from fareline.plans.summaries import YEAR_SQL
@@ -225,7 +225,7 @@ def longest_pickup_gap_per_zone(
         "ts",
         F.when(
             prev.isNotNull(),
-            F.struct((-F.timestamp_diff("SECOND", prev, F.col("ts"))).alias("neg_gap"), prev.alias("gap_start")),
+            F.struct((-seconds_between(prev, F.col("ts"))).alias("neg_gap"), prev.alias("gap_start")),
         ).alias("step"),
         F.when(
             F.col("n") > 1, F.struct(F.lit(0).cast("long").alias("neg_gap"), F.col("ts").alias("gap_start"))
@@ -244,7 +244,7 @@ def longest_pickup_gap_per_zone(
         F.when(
             prev_last.isNotNull(),
             F.struct(
-                (-F.timestamp_diff("SECOND", prev_last, F.col("first"))).alias("neg_gap"),
+                (-seconds_between(prev_last, F.col("first"))).alias("neg_gap"),
                 prev_last.alias("gap_start"),
             ),
         ).alias("cross_best"),
