@@ -58,12 +58,13 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
-def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup: LocationID, Borough, Zone, service_zone, taken by name.
+def read_zones(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The zone lookup, columns taken by name: by default LocationID, Borough,
+    Zone and service_zone; ``schema`` names other columns and types.
 
     Names are copied byte for byte: ``NA`` stays text and blanks are kept.
     """
-    return _read_by_schema(spark, path, ZONE_SCHEMA)
+    return _read_by_schema(spark, path, schema or ZONE_SCHEMA)
 
 
 def read_payment_types(spark: SparkSession, path: str) -> DataFrame:
