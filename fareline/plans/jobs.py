@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.plans import enrichment, graphs, models, quality, reports, sketches, summaries, timeseries
-from fareline.session import new_work_dir
+from fareline.functions.time import as_datetime
+from fareline.plans import defaults as D
+from fareline.plans import enrichment, graphs, models, quality, reports, shared, sketches, summaries, timeseries
+from fareline.session import checkpoint_root, new_work_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.sources.sinks import write_report, write_table
@@ -64,29 +66,45 @@ def write_all_reports(
     """Write the six reports as CSV folders below ``output``.
 
     ``overrides`` maps a report name to keyword arguments replacing its
-    defaults (study period, destination, boundaries, k). Trips are read
-    lazily; each report prunes the scan to its own columns and pickup range.
-    Returns report name -> folder.
+    defaults (study period, destination, boundaries, k). When every period
+    bound falls on a midnight, the two period averages, the peak hours and the
+    tip days are derived from one shared pre-aggregate of trips
+    (``shared.trip_cube``, checkpointed once), so trips are scanned three
+    times for six reports; otherwise each report scans trips itself, pruned
+    to its own columns and range. Returns report name -> folder.
     """
     o = overrides or {}
+    year = {"start": D.YEAR_START, "end": D.YEAR_END}
+    zone = {**year, "days": D.PERIOD_DAYS, **o.get("period_averages_by_zone", {})}
+    location = {"boundaries": D.PERIOD_BOUNDARIES, **o.get("period_averages_by_location", {})}
+    peak = {**year, **o.get("peak_passenger_hours", {})}
+    tips = {**year, **o.get("top_tip_days", {})}
+    bounds = [zone["start"], zone["end"], *location["boundaries"]]
+    bounds += [peak["start"], peak["end"], tips["start"], tips["end"]]
     plans = {
         "max_tip_trips": reports.max_tip_trips(trips, zones, **o.get("max_tip_trips", {})),
         "monthly_max_toll_trips": reports.monthly_max_toll_trips(
             trips, zones, **o.get("monthly_max_toll_trips", {})
         ),
-        "period_averages_by_zone": reports.period_averages_by_zone(
-            trips, zones, **o.get("period_averages_by_zone", {})
-        ),
-        "period_averages_by_location": reports.period_averages_by_location(
-            trips, **o.get("period_averages_by_location", {})
-        ),
-        "peak_passenger_hours": reports.peak_passenger_hours(trips, **o.get("peak_passenger_hours", {})),
-        "top_tip_days": reports.top_tip_days(trips, **o.get("top_tip_days", {})),
     }
+    if isinstance(zone["days"], int) and shared.cube_applies(bounds):
+        moments = [as_datetime(b) for b in bounds]
+        checkpoint_root(trips.sparkSession)
+        cube = shared.trip_cube(trips, min(moments), max(moments)).checkpoint()
+        plans["period_averages_by_zone"] = shared.period_averages_by_zone(cube, zones, **zone)
+        plans["period_averages_by_location"] = shared.period_averages_by_location(cube, **location)
+        plans["peak_passenger_hours"] = shared.peak_passenger_hours(cube, **peak)
+        plans["top_tip_days"] = shared.top_tip_days(cube, **tips)
+    else:
+        plans["period_averages_by_zone"] = reports.period_averages_by_zone(trips, zones, **zone)
+        plans["period_averages_by_location"] = reports.period_averages_by_location(trips, **location)
+        plans["peak_passenger_hours"] = reports.peak_passenger_hours(trips, **peak)
+        plans["top_tip_days"] = reports.top_tip_days(trips, **tips)
     folders = {}
-    for name, df in plans.items():
+    for name in ["max_tip_trips", "monthly_max_toll_trips", "period_averages_by_zone",
+                 "period_averages_by_location", "peak_passenger_hours", "top_tip_days"]:
         folders[name] = f"{output}/{name}"
-        write_report(df, folders[name])
+        write_report(plans[name], folders[name])
     return folders
 
 

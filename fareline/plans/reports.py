@@ -247,6 +247,11 @@ def peak_passenger_hours(
         .groupBy(F.dayofweek(PICKUP).alias("Day_Of_Week"), F.hour(PICKUP).alias("Hour"))
         .agg(F.avg("passenger_count").alias("score"))
     )
+    return peak_hours_from_cells(cells, k)
+
+
+def peak_hours_from_cells(cells: DataFrame, k: int = 3) -> DataFrame:
+    """The peak-hour report from ``(Day_Of_Week, Hour, score)`` cells."""
     ranked = top_k_per_group(cells, ["Day_Of_Week"], [F.desc_nulls_last("score"), F.asc("Hour")], k)
     names = _rank_names(k, PEAK_NAMES, "Peak_")
     return ranks_to_columns(ranked, ["Day_Of_Week"], "Rank", hour_label("Hour"), names).orderBy(
@@ -292,9 +297,7 @@ def top_tip_days(
     only null ratios ranks last. Ties go to the lower day. The output has no
     year, so a range spanning two calendar years is refused.
     """
-    first, last = as_datetime(start), as_datetime(end)
-    if first.year != (last - _MICROSECOND).year:
-        raise ValueError("top_tip_days needs a range inside one calendar year")
+    check_one_year(start, end)
     months = [int(m) for m in months]
     cells = (
         in_range(trips, start, end)
@@ -302,6 +305,18 @@ def top_tip_days(
         .groupBy(F.month(PICKUP).alias("Month"), F.dayofmonth(PICKUP).alias("Day"))
         .agg(F.avg(percentage("tip_amount", "fare_amount")).alias("score"))
     )
+    return tip_days_from_cells(cells, k)
+
+
+def check_one_year(start: TimeLike, end: TimeLike) -> None:
+    """Refuse a range spanning two calendar years (the tip-days output has no year)."""
+    first, last = as_datetime(start), as_datetime(end)
+    if first.year != (last - _MICROSECOND).year:
+        raise ValueError("top_tip_days needs a range inside one calendar year")
+
+
+def tip_days_from_cells(cells: DataFrame, k: int = 5) -> DataFrame:
+    """The tip-days report from ``(Month, Day, score)`` cells."""
     ranked = top_k_per_group(cells, ["Month"], [F.desc_nulls_last("score"), F.asc("Day")], k)
     names = [f"Top{i}" for i in range(1, k + 1)]
     return ranks_to_columns(ranked, ["Month"], "Rank", "Day", names).orderBy("Month")
