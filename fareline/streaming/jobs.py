@@ -63,9 +63,10 @@ SLIDING_ZONE_COUNTS = KeyedTable(
 )
 
 
-def table_at(table: KeyedTable, path: str) -> KeyedTable:
+def table_at(table: KeyedTable, path: str, snapshot_every: int | None = None) -> KeyedTable:
     """One of the keyed result tables above, stored at ``path``."""
-    return KeyedTable(path, table.keys, table.schema)
+    every = table.snapshot_every if snapshot_every is None else snapshot_every
+    return KeyedTable(path, table.keys, table.schema, every)
 
 
 def hourly_pickups_plan(trips: DataFrame) -> DataFrame:

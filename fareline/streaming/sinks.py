@@ -8,6 +8,12 @@ files from the same restored state, so it appends the same rows again for the
 same batch id, and the latest-row read is unchanged: the table needs no
 deletes. Each batch writes only the keys it touched, so the cost of a batch
 follows the new data, not the size of the table.
+
+Every ``snapshot_every`` batches the sink also writes the whole current table
+as a snapshot under ``_snapshots/snapshot_id=<batch>``. A read takes the
+newest snapshot and only the batch folders after it (the batch id is a
+partition column, so older folders are pruned, not listed into the scan), so
+reads stay bounded by the table size plus the recent batches.
 """
 
 from __future__ import annotations
@@ -19,21 +25,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "snapshot_id"
+SNAPSHOT_EVERY = 20
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, snapshot_every: int = SNAPSHOT_EVERY):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/_snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: land this batch's changed rows under its batch id."""
+        """foreachBatch sink: land this batch's changed rows under its batch id,
+        and every ``snapshot_every`` batches a snapshot of the whole table."""
         cols = [f.name for f in self.schema.fields]
         batch.select(*cols).write.mode("append").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            current = self.read(batch.sparkSession, upto=batch_id)
+            current.write.mode("append").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        stored = T.StructType(self.schema.fields + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
+        try:
+            ids = spark.read.schema(stored).parquet(self.snapshots).select(SNAPSHOT_COLUMN)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return None
+        if upto is not None:
+            ids = ids.where(F.col(SNAPSHOT_COLUMN) <= upto)
+        return ids.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the latest row of every key."""
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table (or as of batch ``upto``): the latest row of every key."""
         stored = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         try:
             rows = spark.read.schema(stored).parquet(self.path)
@@ -41,6 +70,18 @@ class KeyedTable:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             return spark.createDataFrame([], self.schema)
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+        snapshot = self._latest_snapshot(spark, upto)
+        if snapshot is not None:
+            base_schema = T.StructType(self.schema.fields + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
+            base = (
+                spark.read.schema(base_schema)
+                .parquet(self.snapshots)
+                .where(F.col(SNAPSHOT_COLUMN) == snapshot)
+                .select(*[f.name for f in self.schema.fields], F.col(SNAPSHOT_COLUMN).alias(BATCH_COLUMN))
+            )
+            rows = base.unionByName(rows.where(F.col(BATCH_COLUMN) > snapshot))
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest")

@@ -113,3 +113,26 @@ def test_continuous_query_keeps_table_current(spark, tmp_path, data_root):
     table = sjobs.table_at(sjobs.ZONE_REVENUE_TOTALS, table_path).read(spark)
     assert_same_rows([tuple(r) for r in table.collect()],
                      _expected(str(landing), CASES["streaming_zone_revenue_totals"]), tol=1e-9)
+
+
+def test_snapshots_keep_reads_equal(spark, tmp_path, data_root):
+    from fareline.streaming.sinks import KeyedTable
+
+    source = os.path.join(data_root, "odd", "trips.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(str(landing), source, FIRST + SECOND)
+    plain = sjobs.table_at(sjobs.ZONE_REVENUE_TOTALS, str(tmp_path / "plain"), snapshot_every=0)
+    snapped = sjobs.table_at(sjobs.ZONE_REVENUE_TOTALS, str(tmp_path / "snapped"), snapshot_every=2)
+    for table, name in [(plain, "p"), (snapped, "s")]:
+        q = sjobs._start_keyed(spark, sjobs.zone_revenue_totals_plan, table, str(landing),
+                               str(tmp_path / f"ck_{name}"), "*.parquet", 1, None)
+        q.awaitTermination()
+    assert os.path.isdir(snapped.snapshots)
+    assert isinstance(snapped, KeyedTable)
+    expected = _expected(str(landing), CASES["streaming_zone_revenue_totals"])
+    assert_same_rows([tuple(r) for r in snapped.read(spark).collect()], expected, tol=1e-9)
+    assert_same_rows([tuple(r) for r in plain.read(spark).collect()], expected, tol=1e-9)
+    for upto in range(5):
+        assert_same_rows([tuple(r) for r in snapped.read(spark, upto=upto).collect()],
+                         [tuple(r) for r in plain.read(spark, upto=upto).collect()], tol=1e-9)
