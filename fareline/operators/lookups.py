@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows.
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows (default ``BROADCAST_ROW_LIMIT``).
 
     The check only asks whether a row exists past the first ``max_rows``, so
     it reads at most ``max_rows + 1`` rows whatever the size of the table.
     """
-    return dim.offset(max_rows).isEmpty()
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return dim.offset(limit).isEmpty()
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows, else as is."""
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
@@ -38,17 +39,20 @@ def lookup(
     dim_key: str,
     values: dict[str, str],
     how: str = "inner",
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Add dimension attributes to ``fact``.
 
     ``values`` maps a dimension column to its name in the result. With
     ``how="inner"`` an unmatched or null key drops the fact row; with
     ``how="left"`` the attributes are null instead. The dimension key must be
-    unique for the fact rows to keep their multiplicity.
+    unique for the fact rows to keep their multiplicity. The dimension is
+    broadcast when it holds at most ``broadcast_limit`` rows (default
+    ``BROADCAST_ROW_LIMIT``), else the join shuffles both sides.
     """
     key_alias = f"__key_{fact_key}"
     small = dim.select(F.col(dim_key).alias(key_alias), *[F.col(c).alias(n) for c, n in values.items()])
-    joined = fact.join(sized_broadcast(small), F.col(fact_key) == F.col(key_alias), how)
+    joined = fact.join(sized_broadcast(small, broadcast_limit), F.col(fact_key) == F.col(key_alias), how)
     return joined.drop(key_alias)
 
 
@@ -58,6 +62,7 @@ def lookup_both_roles(
     dim_key: str,
     roles: Sequence[tuple[str, str, str]],
     how: str = "inner",
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Join one dimension in several roles; ``roles`` holds ``(fact_key, dim_value, name)``.
 
@@ -66,7 +71,7 @@ def lookup_both_roles(
     """
     value_cols = sorted({value for _, value, _ in roles})
     small = dim.select(dim_key, *value_cols)
-    broadcast = fits_broadcast(small)
+    broadcast = fits_broadcast(small, broadcast_limit)
     out = fact
     for i, (fact_key, value, name) in enumerate(roles):
         k = f"__key{i}"
