@@ -144,3 +144,37 @@ def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]
             value = value + (at[min(low + 1, n - 1)] - value) * frac
         out.append(value)
     return out
+
+
+def grouped_count_mean_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group: the number of non-null ``value``s, their mean and their exact
+    median (the mean of the two middle values for an even count).
+
+    Each distinct value is counted per group first (a partial aggregate, so
+    repeated values never travel one by one); one window per group, sorted by
+    value, then runs over the group's distinct values only and can spill to
+    disk, unlike a median buffer that must hold the group in memory.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count("*").alias("__c"))
+    ordered = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys,
+        "__v",
+        "__c",
+        F.sum("__c").over(ordered).alias("__upto"),
+        F.sum("__c").over(whole).alias("__n"),
+    )
+    low = F.floor((F.col("__n") - 1) / 2)
+    high = F.floor(F.col("__n") / 2)
+
+    def covers(position):
+        return (F.col("__upto") - F.col("__c") <= position) & (position < F.col("__upto"))
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("__c").alias("count"),
+        (F.sum(F.col("__v") * F.col("__c")) / F.sum("__c")).alias("mean"),
+        ((F.max(F.when(covers(low), F.col("__v"))) + F.max(F.when(covers(high), F.col("__v")))) / 2).alias("median"),
+    )

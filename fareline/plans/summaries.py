@@ -22,6 +22,7 @@ from fareline.functions.time import (
 )
 from fareline.operators.lookups import lookup
 from fareline.operators.periods import in_range
+from fareline.operators.quantiles import grouped_count_mean_median
 from fareline.operators.ranking import ranks_to_columns, top_k_per_group
 from fareline.plans import defaults as D
 from fareline.sources.schema import TRIP_COLUMNS
@@ -286,20 +287,21 @@ def trip_duration_by_zone(trips: DataFrame, start: TimeLike = D.YEAR_START, end:
     """Mean and exact median ride minutes per pickup zone, leaving out trips whose
     drop-off precedes the pickup.
 
-    The exact median keeps a map of distinct durations per zone; durations
-    are whole seconds, so the map stays bounded by the longest ride, not by the
-    number of trips.
+    Durations are counted per zone and distinct value first, so a busy zone's
+    repeated durations are combined before the shuffle; the median then comes
+    from a sorted running count over the zone's distinct durations.
     """
-    minutes = minutes_between(PICKUP, DROPOFF)
-    return (
+    rows = (
         in_range(trips, start, end)
         .where(F.col("PULocationID").isNotNull() & (F.col(DROPOFF) >= F.col(PICKUP)))
-        .groupBy("PULocationID")
-        .agg(
-            F.count("*").alias("Trips"),
-            F.avg(minutes).alias("Mean_Minutes"),
-            F.median(minutes).alias("Median_Minutes"),
-        )
+        .select("PULocationID", minutes_between(PICKUP, DROPOFF).alias("minutes"))
+    )
+    stats = grouped_count_mean_median(rows, ["PULocationID"], "minutes")
+    return stats.select(
+        "PULocationID",
+        F.col("count").alias("Trips"),
+        F.col("mean").alias("Mean_Minutes"),
+        F.col("median").alias("Median_Minutes"),
     )
 
 

@@ -45,3 +45,17 @@ def test_heavy_copies_resolve_by_counting(spark, small_band):
     got = quantiles.exact_percentiles(df, "x", [0.1, 0.5, 0.6, 0.99, 1.0])
     want = np.percentile(values, [10, 50, 60, 99, 100], method="linear")
     assert got == pytest.approx(list(want))
+
+
+def test_grouped_mean_and_median_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.integers(0, 50, 1001).astype(float), "b": rng.normal(0, 5, 400).round(2),
+              "c": np.array([7.0] * 900 + [1.0, 2.0]), "d": np.array([4.5])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("a", None), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = {r.g: r for r in quantiles.grouped_count_mean_median(df, ["g"], "x").collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g]["count"] == len(vs)
+        assert got[g]["mean"] == pytest.approx(float(np.mean(vs)), rel=1e-12, abs=1e-12)
+        assert got[g]["median"] == pytest.approx(float(np.median(vs)), rel=1e-12, abs=1e-12)
