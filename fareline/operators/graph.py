@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.lookups import BROADCAST_ROW_LIMIT
+from fareline.operators.lookups import fits_broadcast
 from fareline.session import checkpoint_root
 
 
@@ -25,7 +25,7 @@ def _prepare(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
     checkpoint_root(vertices.sparkSession)
     vertices = vertices.select("id").distinct().checkpoint()
     edges = edges.checkpoint()
-    return vertices, edges, vertices.count() <= BROADCAST_ROW_LIMIT
+    return vertices, edges, fits_broadcast(vertices)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
