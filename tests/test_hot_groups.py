@@ -1,6 +1,6 @@
 """One record repeated so often that it holds a third of all rows, next to
-ordinary rows: results stay whole and exact, and copies are combined before
-any shuffle."""
+ordinary rows (all made up for the test): results stay whole and exact, and
+copies are combined before any shuffle."""
 
 import datetime as dt
 
