@@ -78,3 +78,12 @@ def test_run_writes_same_rows_with_and_without_cube(spark, tmp_path, sf_small):
             continue
         assert_same_rows(_csv_rows(spark, with_cube[name]), _csv_rows(spark, without[name]), ordered=True)
     assert os.path.isdir(without["peak_passenger_hours"])
+
+
+def test_derived_reports_read_the_checkpointed_cube_not_trips(spark, sf_small):
+    t = Tables(spark, sf_small)
+    cube = shared.trip_cube(t.trips, "2022-01-01", "2023-01-01").checkpoint()
+    for df in [shared.period_averages_by_location(cube), shared.peak_passenger_hours(cube),
+               shared.top_tip_days(cube), shared.period_averages_by_zone(cube, t.zones)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "trips.parquet" not in plan
