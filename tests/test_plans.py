@@ -42,3 +42,26 @@ def test_best_toll_is_a_partial_aggregate(spark, sf_small):
     plan = plan_of(jobs.monthly_max_toll_trips(spark, sf_small))
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+WINDOWED = [
+    jobs.peak_passenger_hours, jobs.top_tip_days, jobs.busiest_pickup_zones_by_month,
+    jobs.top_destinations_per_zone, jobs.zone_peak_hours, jobs.zone_share_of_borough,
+    jobs.running_daily_revenue, jobs.weekly_zone_rankings, jobs.rolling_7day_average_trips,
+    jobs.longest_pickup_gap_per_zone, jobs.passenger_count_distribution, jobs.approx_top_pickup_zones,
+]
+
+
+@pytest.mark.parametrize("job", WINDOWED, ids=[j.__name__ for j in WINDOWED])
+def test_windows_run_over_aggregated_rows(spark, sf_small, job):
+    lines = plan_of(job(spark, sf_small)).splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line and "WindowGroupLimit" not in line]
+    assert windows
+    for i in windows:
+        depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+        below = []
+        for line in lines[i + 1:]:
+            if len(line) - len(line.lstrip(" :+-")) <= depth:
+                break
+            below.append(line)
+        assert any("HashAggregate" in line for line in below), lines[i]
