@@ -20,11 +20,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``dim`` holds at most ``max_rows`` rows (default ``BROADCAST_ROW_LIMIT``).
 
-    The check only asks whether a row exists past the first ``max_rows``, so
-    it reads at most ``max_rows + 1`` rows whatever the size of the table.
+    The rows are counted where they are; none travels to the driver.
     """
-    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    return dim.offset(limit).isEmpty()
+    return dim.count() <= (BROADCAST_ROW_LIMIT if max_rows is None else max_rows)
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
