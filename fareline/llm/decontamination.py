@@ -17,7 +17,7 @@ from fareline.session import checkpoint_root
 
 WINDOW_WORDS = 10
 #: Words are runs of ASCII digits and letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Windows, candidates or words sent to every executor at most; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -29,6 +29,14 @@ def words_of(text: str | Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
 
 
+def loose_words(text: str | Column) -> Column:
+    """As ``words_of``, with all letters in lower case: faster, and good enough to find candidates.
+
+    No letter changes into a character that ends a word, so places agree.
+    """
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+
+
 def item_windows(items: DataFrame) -> DataFrame:
     """``(item_id, words)``: every window of every item; a shorter item is one window."""
     words = items.select("item_id", words_of(F.col("text")).alias("all")).where(F.size("all") > 0)
@@ -44,9 +52,14 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
     Windows that agree in these three are looked for together.
     """
-    placed = windows.select("words").distinct().select("words", F.posexplode("words").alias("offset", "word"))
+    placed = (
+        windows.select("words")
+        .distinct()
+        .select("words", F.posexplode("words").alias("offset", "word"))
+        .withColumn("word", F.lower("word"))
+    )
     vocabulary = placed.select("word").distinct()
-    used = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    used = docs.select(F.explode(loose_words(F.col("text"))).alias("word"))
     uses = used.join(sized_broadcast(vocabulary, BROADCAST_ROWS), "word", "left_semi").groupBy("word").agg(F.count("*").alias("uses"))
     return (
         placed.join(uses, "word")  # a word that no document uses rules its windows out below
@@ -72,7 +85,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     rare = rarest_words(windows, docs).checkpoint()
     key = F.xxhash64("text")
     starts = (
-        docs.select("doc_id", key.alias("key"), F.posexplode(words_of(F.col("text"))).alias("at", "word"))
+        docs.select("doc_id", key.alias("key"), F.posexplode(loose_words(F.col("text"))).alias("at", "word"))
         .join(sized_broadcast(rare, BROADCAST_ROWS), "word")
         .where(F.col("at") >= F.col("offset"))
         .groupBy("doc_id", "key")
@@ -110,7 +123,7 @@ def _summary(docs: DataFrame, hits: DataFrame) -> DataFrame:
         F.col("doc_id").alias("of"), F.col("key").alias("of_key"), "n_hit", "items"
     )
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+        docs.select("doc_id", F.xxhash64("text").alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
         .join(sized_broadcast(found, BROADCAST_ROWS), F.expr("doc_id <=> of AND key = of_key"), "left")
         .select(
             "doc_id",
