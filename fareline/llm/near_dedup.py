@@ -7,6 +7,8 @@ confirmed on the full sets, and a group is everything reachable over links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +22,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 #: 32 bands of 4 values miss a pair of similarity 0.75 about 5 times in a million.
 BANDS, BAND_VALUES = 32, 4
+#: Buckets with up to this many undecided members list their pairs. In larger ones
+#: blocks of members are compared as a whole and only links are listed.
+PAIRED_MEMBERS = 20
+BLOCK_MEMBERS = 400
 
 
 def shingle_sets(texts: list[str | None], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -120,6 +126,33 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["common", "total"])
 
 
+def links_between(sets: list[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of sets of different groups that are similar enough, by counting common elements of all at once."""
+    values = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, code, often = np.unique(values, return_inverse=True, return_counts=True)
+    shared = often > 1
+    code, owner = (np.cumsum(shared) - 1)[code[shared[code]]], owner[shared[code]]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(shared.sum()), 2048):
+        here = (code >= first) & (code < first + 2048)
+        holds = np.zeros((len(sets), 2048), dtype=np.float32)
+        holds[owner[here], code[here] - first] = 1
+        common += holds @ holds.T
+    sizes = np.array([len(s) for s in sets])
+    total = sizes[:, None] + sizes - common
+    similar = (100 * common >= SIMILARITY_PERCENT * total) & (groups[:, None] != groups)
+    yield from np.argwhere(np.triu(similar, 1)).tolist()
+
+
+def block_links(members: pd.DataFrame) -> pd.DataFrame:
+    """The links ``(a, b)`` among the members ``(id, group, text)`` of one or two blocks."""
+    members = members.drop_duplicates("id")
+    ids, groups = members["id"].to_numpy(), members["group"].to_numpy()
+    found = [(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in links_between(shingle_sets(members["text"].tolist()), groups)]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
 def _compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``(a, b, common, total)`` of pairs of document ids, from their whole texts."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -173,8 +206,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bucket of a band all classes are compared with the smallest one. Classes
     that this leaves apart are then compared with each other and with those
     members of the bucket that can still reach the limit by the triangle
-    inequality of the Jaccard distance, so a large group of copies costs one
-    comparison for each copy and no candidate link is lost.
+    inequality of the Jaccard distance. So a large group of copies costs one
+    comparison for each copy, and no candidate link is lost.
     """
     checkpoint_root(docs.sparkSession)
     sketches = docs.select("doc_id", F.pandas_udf(sketch, SKETCH)("text").alias("s")).select("doc_id", "s.*").checkpoint()
@@ -195,8 +228,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = compared.where(is_link).select("a", "b")
 
     groups = group_by_links(links)
-    apart = _apart(members, compared, groups)
-    more = _compare(apart, docs).where(is_link).select("a", "b").checkpoint()
+    small, large = _undecided(members, compared, groups)
+    more = _compare(small, docs).where(is_link).select("a", "b").union(_compare_blocks(large, docs)).checkpoint()
     if not more.isEmpty():
         groups = group_by_links(links.union(more))
 
@@ -217,8 +250,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _apart(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of one bucket, in different groups, that may still be linked."""
+def _undecided(members: DataFrame, compared: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What may still be linked across groups: pairs ``(a, b)`` of small buckets, and the
+    members ``(bucket, id, group, size)`` of large ones."""
     far = 1 - SIMILARITY_PERCENT / 100 + 1e-9
     placed = (
         members.join(groups, "id", "left")
@@ -237,15 +271,34 @@ def _apart(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFr
     )
     outer = placed.where("group <> main")
     reach = outer.groupBy("bucket").agg(F.min("distance").alias("nearest"))
-    inner = placed.where("group = main").join(reach, "bucket").where(F.col("distance") >= F.col("nearest") - far)
-    others = outer.select("bucket", "id", "n", "group", "distance").union(
-        inner.select("bucket", "id", "n", "group", "distance")
-    )
-    x, y = outer.alias("x"), others.alias("y")
-    return (
-        x.join(y, F.expr("x.bucket = y.bucket AND x.group <> y.group"))
+    near = placed.join(reach, "bucket").where((F.col("group") != F.col("main")) | (F.col("distance") >= F.col("nearest") - far))
+    sizes = near.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+    near = near.join(sizes.where("low <> high").select("bucket", "size"), "bucket").checkpoint()
+    few = near.where(F.col("size") <= PAIRED_MEMBERS)
+    pairs = (
+        few.alias("x")
+        .join(few.alias("y"), F.expr("x.bucket = y.bucket AND x.id < y.id AND x.group <> y.group"))
         .where(F.abs(F.col("x.distance") - F.col("y.distance")) <= far)
         .where(f"100 * least(x.n, y.n) >= {SIMILARITY_PERCENT} * greatest(x.n, y.n)")
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+    return pairs, near.where(F.col("size") > PAIRED_MEMBERS).select("bucket", "id", "group", "size")
+
+
+def _compare_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links among the members of each large bucket, every two blocks of it in a task of their own."""
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    sent = members.withColumn("own", own).select(
+        "bucket", "id", "group", "own", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
+    )
+    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(sized_broadcast(ids), "doc_id", "left_semi")
+    return (
+        sent.select("bucket", "id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .join(texts.withColumnRenamed("doc_id", "id"), "id")
+        .groupBy("bucket", "low", "high")
+        .applyInPandas(block_links, "a long, b long")
         .distinct()
     )

@@ -23,7 +23,8 @@ def texts():
     made = made_up_texts(150)
     notice = "  Shared NOTICE of many pages. "
     shared = [f"{t}\n{notice if i % 2 else notice.lower()}\n{t[:20]}" for i, t in enumerate(made[:40])]
-    near = [re.sub(r" \w+", f" changed{i}", made[3] * 3, count=1) for i in range(25)]
+    # Copies of one text with some words changed: some are similar enough to each other, some are not.
+    near = [re.sub(r" \w+", lambda m, i=i: f" new{i}" if hash((i, m.start())) % 60 < i % 6 else m[0], made[3] * 3) for i in range(45)]
     return [*ODD_TEXTS, *made, *shared, *near, *([made[5]] * 60)]
 
 
@@ -81,7 +82,10 @@ def groups_by_hand(sets):
     return [find(i) for i in range(len(sets))]
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize(("paired", "block"), [(20, 400), (0, 3)])
+def test_near_duplicates(spark, texts, monkeypatch, paired, block):
+    monkeypatch.setattr(near_dedup, "PAIRED_MEMBERS", paired)
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block)
     got = {r.doc_id: r for r in near_dedup.near_duplicates(clashing(documents(spark, texts))).collect()}
     sets = [shingle_set(t) for t in texts]
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
