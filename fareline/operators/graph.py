@@ -10,6 +10,8 @@ the edge join only when the vertex count, checked once, allows it.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _prepare(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
     return vertices, edges, fits_broadcast(vertices)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest vertex id reachable ignoring edge direction.
 
     Min-label propagation: every step a vertex takes the smallest label among
@@ -44,7 +46,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         .checkpoint()
     )
     labels = vertices.select("id", F.col("id").alias("component"))
-    for _ in range(max_iterations):
+    while True:
         offers = links.join(_small(labels, small), links.src == labels.id).select(
             F.col("dst").alias("id"), "component"
         )
@@ -114,7 +116,7 @@ def _l1_change(new: DataFrame, old: DataFrame) -> float:
     return float(delta or 0.0)
 
 
-def shortest_hops(vertices: DataFrame, edges: DataFrame, source, max_iterations: int = 100000) -> DataFrame:
+def shortest_hops(vertices: DataFrame, edges: DataFrame, source) -> DataFrame:
     """``(id, hops)``: least number of directed edges from ``source``; unreachable
     vertices have no row, and an absent source gives an empty result.
 
@@ -125,7 +127,7 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source, max_iterations:
     links = edges.select("src", "dst").distinct().checkpoint()
     reached = vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for step in range(1, max_iterations + 1):
+    for step in itertools.count(1):
         nxt = (
             links.join(_small(frontier, small), links.src == frontier.id)
             .select(F.col("dst").alias("id"))

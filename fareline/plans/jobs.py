@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from fareline.functions.time import as_datetime
 from fareline.plans import defaults as D
 from fareline.plans import enrichment, graphs, models, quality, reports, shared, sketches, summaries, timeseries
-from fareline.session import checkpoint_root, new_work_dir
+from fareline.session import checkpoint_root, job_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.sources.sinks import write_report, write_table
@@ -111,7 +111,7 @@ def write_all_reports(
 def run_all_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load trips and zones once, write all six report folders, and return one row
     per report with its folder and the row count read back from it."""
-    output = output or new_work_dir(spark, "reports")
+    output = output or job_dir(spark, "reports", tables_dir)
     t = Tables(spark, tables_dir)
     folders = write_all_reports(t.trips, t.zones, output)
     counts = [
@@ -131,9 +131,9 @@ def run_all_reports(spark: SparkSession, tables_dir: str, output: str | None = N
 
 
 def stage_trip_inputs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    target = target or new_work_dir(spark, "landed")
+    target = target or job_dir(spark, "landed", tables_dir)
     t = Tables(spark, tables_dir)
-    return staging.stage_inputs(spark, t.path("trips"), t.path("zones"), target)
+    return staging.stage_inputs(spark, t.path("trips"), t.zones_path(), target)
 
 
 CHECKED_SCHEMA = T.StructType(
@@ -145,7 +145,7 @@ def validate_trips(spark: SparkSession, tables_dir: str, output: str | None = No
     """Write clean trips to ``output/outcome=valid`` and rejected ones, with their
     reason, to ``output/outcome=quarantine`` in one pass; return every row read
     back with its reason (null when clean)."""
-    output = output or new_work_dir(spark, "validated")
+    output = output or job_dir(spark, "validated", tables_dir)
     t = Tables(spark, tables_dir)
     checked = enrichment.classify_trips(t.trips, t.zones, **params)
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
@@ -168,7 +168,7 @@ def max_tip_trips_per_destination(spark: SparkSession, tables_dir: str, **params
 
 def dedupe_trips(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the deduplicated trips table, replacing earlier output, and read it back."""
-    output = output or new_work_dir(spark, "deduplicated")
+    output = output or job_dir(spark, "deduplicated", tables_dir)
     write_table(quality.dedupe_trips(Tables(spark, tables_dir).trips), output)
     return spark.read.schema(TRIP_SCHEMA).parquet(output)
 

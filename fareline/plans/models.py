@@ -18,6 +18,8 @@ metrics next to the training ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -27,7 +29,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.time import TimeLike, add_seconds, minutes_between, seconds_between
+from fareline.functions.time import TimeLike, add_seconds, minutes_between
 from fareline.operators.periods import in_range
 from fareline.plans import defaults as D
 from fareline.session import checkpoint_root
@@ -215,19 +217,23 @@ def zone_hour_demand_forecast(
     History is the ``weeks`` full weeks before the last pickup hour in range;
     the forecast for a zone and an hour of the coming week is the mean count of
     that zone in the same weekday and hour over those weeks, hours without
-    pickups counting as 0. Zones and hours with no pickups in the history are
-    forecast as 0 and have no row.
+    pickups counting as 0. Every zone with a pickup in range has all 168 hours.
     """
     rows = in_range(trips, start, end).where(F.col("PULocationID").isNotNull())
-    last = F.max(PICKUP)
-    next_hour = F.make_timestamp_ntz(F.year(last), F.month(last), F.dayofmonth(last), F.hour(last), F.lit(0), F.lit(0))
-    horizon = rows.select(add_seconds(next_hour, F.lit(3600))).scalar()
-    history_start = add_seconds(horizon, F.lit(-7 * 86400 * weeks))
+    last = rows.agg(F.substring(F.max(PICKUP).cast("string"), 1, 13)).first()[0]
+    # Monday 00:00 is hour 0 of the week. The history ends with the last pickup's hour.
+    end_hour = dt.datetime.strptime(last or "2000-01-01 00", "%Y-%m-%d %H") + dt.timedelta(hours=1)
+    first_slot = end_hour.weekday() * 24 + end_hour.hour
+    horizon = F.lit(str(end_hour)).cast("timestamp_ntz")
+    history_start = F.lit(str(end_hour - dt.timedelta(weeks=weeks))).cast("timestamp_ntz")
     history = rows.where((F.col(PICKUP) >= history_start) & (F.col(PICKUP) < horizon))
-    hours_before = F.floor(seconds_between(F.col(PICKUP), horizon) / F.lit(3600))
-    slot = F.pmod(F.lit(-1) - hours_before, F.lit(168))
+    slot = F.pmod((F.weekday(PICKUP) * 24 + F.hour(PICKUP)).cast("long") - F.lit(first_slot), F.lit(168))
     counts = history.groupBy("PULocationID", slot.alias("slot")).agg(F.count("*").alias("n"))
-    return counts.select(
+    slots = F.explode(F.sequence(F.lit(0), F.lit(167)).cast("array<bigint>")).alias("slot")
+    # Every zone's hours with no pickups, added up with the counted ones.
+    hours = rows.select("PULocationID").distinct().select("PULocationID", slots, F.lit(0).cast("long").alias("n"))
+    summed = counts.unionByName(hours).groupBy("PULocationID", "slot").agg(F.sum("n").alias("n"))
+    return summed.select(
         "PULocationID",
         add_seconds(horizon, F.col("slot") * F.lit(3600)).alias("Hour_Start"),
         (F.col("n") / F.lit(float(weeks))).alias("Forecast_Trips"),

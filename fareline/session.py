@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,3 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/fareline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder where a job keeps its output for one folder of tables.
+
+    It lies below the configured ``spark.checkpoint.dir`` and is the same in
+    every session, so a later run replaces the output instead of adding a copy.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/fareline/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"

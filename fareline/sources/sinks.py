@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 def write_report(df: DataFrame, path: str) -> None:
     """Replace ``path`` with the report as headed CSV parts.
 
-    Overwrite mode removes the earlier output only when the new write commits,
-    so a failed run leaves the previous report readable. A sorted report keeps
+    Overwrite mode removes the earlier output before the new write starts, so a
+    failed run has to be repeated. A sorted report keeps
     its order across the part files because the sort range-partitions it.
     Blanks around text are kept (Spark's CSV writer trims them by default),
     so names such as a zone ending in a space are written byte for byte.
@@ -25,7 +25,7 @@ def write_report(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace ``path`` with ``df`` as a Parquet table, optionally split into folders."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

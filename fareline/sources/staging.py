@@ -31,13 +31,14 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
 def land_trips(trips: DataFrame, target: str) -> None:
     """Write trips to ``target`` split by pickup month, replacing earlier output.
 
-    Overwrite replaces the folder only when the write commits, so a rerun after
-    a stop part-way leaves exactly one copy of every row.
+    The whole folder is replaced, also where the session overwrites partitions
+    one by one, so a rerun leaves exactly one copy of every row.
     """
     (
         with_pickup_month(trips)
         .sortWithinPartitions("pickup_month", PICKUP)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("pickup_month")
         .parquet(target)
     )

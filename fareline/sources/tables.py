@@ -22,6 +22,10 @@ from fareline.sources.schema import (
 )
 
 
+#: Columns that reports join or filter on; a table without them is not the one expected.
+KEYS = {"LocationID", "payment_type", "RatecodeID", "tpep_pickup_datetime", "PULocationID", "DOLocationID"}
+
+
 def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet or headed CSV and return exactly ``schema``'s columns, cast by name."""
     if path.lower().endswith(".csv"):
@@ -38,6 +42,8 @@ def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     cols = []
     for field in schema.fields:
         name = present.get(field.name.lower())
+        if name is None and field.name in KEYS:
+            raise ValueError(f"{path} has no column {field.name}")
         if name is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif raw.schema[name].dataType == field.dataType:
@@ -50,12 +56,10 @@ def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Scan trip records (a Parquet file or folder) with the declared 19-column schema.
 
-    The schema is given to the reader, so no file footer is sampled for
-    inference and filters on the raw columns reach the Parquet scan.
+    Files keep their own number types and are cast column by column, as monthly
+    files disagree on them. Range filters on the pickup time still reach the scan.
     """
-    if path.lower().endswith(".csv"):
-        return _read_by_schema(spark, path, TRIP_SCHEMA)
-    return spark.read.schema(TRIP_SCHEMA).parquet(path)
+    return _read_by_schema(spark, path, TRIP_SCHEMA)
 
 
 def read_zones(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -87,13 +91,20 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
+    def zones_path(self) -> str:
+        """The zone lookup as Parquet, or else as the published headed CSV."""
+        parquet = self.path("zones")
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(parquet)
+        found = hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop)
+        return parquet if found else os.path.join(self.folder, "zones.csv")
+
     @property
     def trips(self) -> DataFrame:
         return read_trips(self.spark, self.path("trips"))
 
     @property
     def zones(self) -> DataFrame:
-        return read_zones(self.spark, self.path("zones"))
+        return read_zones(self.spark, self.zones_path())
 
     @property
     def payment_types(self) -> DataFrame:

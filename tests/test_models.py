@@ -2,11 +2,11 @@
 their own dispersion, and the seasonal forecast against a brute-force mean."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from fareline.plans import jobs
+from fareline.plans import jobs, models
 from tests.compare import duckdb_rows
 
 YEAR = "tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-01-01'"
@@ -83,10 +83,17 @@ def test_forecast_is_the_seasonal_mean(spark, data_root, folder):
     last = max(p for _, p in pickups)
     horizon = last.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
     start = horizon - dt.timedelta(weeks=4)
-    expected = defaultdict(float)
-    for zone, p in pickups:
-        if start <= p < horizon:
-            hours_before = int((horizon - p).total_seconds() // 3600)
-            slot = (-1 - hours_before) % 168
-            expected[(zone, horizon + dt.timedelta(hours=slot))] += 0.25
-    assert got == pytest.approx(dict(expected))
+    history = Counter((zone, p.weekday(), p.hour) for zone, p in pickups if start <= p < horizon)
+    hours = [horizon + dt.timedelta(hours=h) for h in range(168)]
+    expected = {(zone, h): history[zone, h.weekday(), h.hour] / 4 for zone in {z for z, _ in pickups} for h in hours}
+    assert got == pytest.approx(expected)
+
+
+def test_forecast_counts_pickups_on_the_hour_in_their_hour(spark):
+    """Made-up trips: one zone, every Monday at exactly 09:00:00, and a last trip that ends the history."""
+    times = [dt.datetime(2022, 3, 7, 9) + dt.timedelta(weeks=w) for w in range(4)] + [dt.datetime(2022, 4, 3, 23, 59)]
+    trips = spark.createDataFrame([(7, t) for t in times], "PULocationID long, tpep_pickup_datetime timestamp_ntz")
+    rows = models.zone_hour_demand_forecast(trips).collect()
+    found = {r.Hour_Start: r.Forecast_Trips for r in rows if r.Forecast_Trips}
+    assert len(rows) == 168
+    assert found == {dt.datetime(2022, 4, 4, 9): 1.0, dt.datetime(2022, 4, 10, 23): 0.25}
