@@ -83,7 +83,8 @@ def identify(block: str) -> tuple[str, int, tuple[str, ...]] | None:
 def find_notices(text: str | None) -> list[tuple[int, str, int, list[str]]]:
     """``(line, licence, saved, differences)`` of every notice, lines from 0.
 
-    A block is a line with a cue, or with the next line if the notice is broken there.
+    A block is a line with a cue, alone or with a neighbour in case the notice is broken
+    there, whichever is closest to its template.
     """
     if not text or not CUE.search(text):
         return []
@@ -92,7 +93,8 @@ def find_notices(text: str | None) -> list[tuple[int, str, int, list[str]]]:
     for number, line in enumerate(lines):
         if CUE.search(line):
             broken = [" ".join(lines[number : number + 2]), " ".join(lines[max(number - 1, 0) : number + 1])]
-            found = next((f for block in (line, *broken) if (f := identify(block))), None)
+            compared = [f for block in (line, *broken) if (f := identify(block))]
+            found = min(compared, key=lambda f: len(f[2]), default=None)
             if found:
                 out.append((number, found[0], found[1], list(found[2])))
     return out
