@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.time import as_datetime
 from fareline.plans import defaults as D
-from fareline.plans import enrichment, graphs, models, quality, reports, shared, sketches, summaries, timeseries
+from fareline.plans import enrichment, fleet, graphs, models, quality, reports, shared, sketches, summaries, timeseries
 from fareline.session import checkpoint_root, job_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -412,3 +412,22 @@ def zone_hour_demand_forecast(spark: SparkSession, tables_dir: str, **params) ->
 def borough_pair_flows(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
     return summaries.borough_pair_flows(t.trips, t.zones, **params)
+
+
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return models.demand_forecast_backtest(Tables(spark, tables_dir).trips, **params)
+
+
+# ---------------------------------------------------------------- fleet
+
+
+def hourly_zone_car_balance(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return fleet.hourly_zone_car_balance(Tables(spark, tables_dir).trips, **params)
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return fleet.peak_trips_under_way(Tables(spark, tables_dir).trips, **params)
+
+
+def shared_ride_potential(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return fleet.shared_ride_potential(Tables(spark, tables_dir).trips, **params)

@@ -7,6 +7,7 @@
 * ``trip_duration_model``      -- linear regression of ride minutes.
 * ``zone_hour_demand_forecast`` -- seasonal forecast of next week's pickups per zone and
   hour: the mean of the same weekday-hour over the trailing weeks.
+* ``demand_forecast_backtest`` -- how far that forecast missed over past weeks, per zone.
 
 Features are built with Spark expressions and MLlib transformers (one-hot
 codes for hours, weekdays and zones, assembled into sparse vectors), so
@@ -29,7 +30,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.time import TimeLike, add_seconds, minutes_between
+from fareline.functions.time import TimeLike, add_seconds, as_datetime, minutes_between
 from fareline.operators.periods import in_range
 from fareline.plans import defaults as D
 from fareline.session import checkpoint_root
@@ -238,3 +239,72 @@ def zone_hour_demand_forecast(
         add_seconds(horizon, F.col("slot") * F.lit(3600)).alias("Hour_Start"),
         (F.col("n") / F.lit(float(weeks))).alias("Forecast_Trips"),
     )
+
+
+def demand_forecast_backtest(
+    trips: DataFrame, end: TimeLike = "2022-07-01", weeks: int = 12, history_weeks: int = 4
+) -> DataFrame:
+    """How far the weekly demand forecast missed per zone over the ``weeks`` 7-day
+    stretches up to ``end``, a midnight.
+
+    Each week is forecast from the ``history_weeks`` weeks before it alone: the
+    mean of the zone's pickups in the same weekday and hour. Trips are counted
+    per zone, week and hour first; each count then adds to its own week's
+    pickups and to the forecasts of the following weeks. Hours with neither
+    pickups nor a forecast count as an error of 0.
+    """
+    last = as_datetime(end)
+    if last.time() != dt.time():
+        raise ValueError("end must be a midnight")
+    first = last - dt.timedelta(weeks=weeks)
+    day = F.datediff(F.to_date(PICKUP), F.lit(first.date()))
+    week = F.floor(day / F.lit(7)).cast("int")
+    slot = F.pmod(day, F.lit(7)) * 24 + F.hour(PICKUP)
+    counts = (
+        in_range(trips, first - dt.timedelta(weeks=history_weeks), last)
+        .where(F.col("PULocationID").isNotNull())
+        .groupBy("PULocationID", week.alias("week"), slot.alias("slot"))
+        .agg(F.count("*").alias("n"))
+    )
+    lags = F.explode(F.sequence(F.lit(0), F.lit(history_weeks))).alias("lag")
+    hours = (
+        counts.select("PULocationID", "week", "slot", "n", lags)
+        .withColumn("week", F.col("week") + F.col("lag"))
+        .where(F.col("week").between(0, weeks - 1))
+        .groupBy("PULocationID", "week", "slot")
+        .agg(
+            F.sum(F.when(F.col("lag") == 0, F.col("n")).otherwise(0)).alias("pickups"),
+            (F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)) / F.lit(float(history_weeks))).alias("forecast"),
+        )
+    )
+    return hours.groupBy("PULocationID").agg(
+        F.sum("pickups").alias("Pickups"),
+        F.sum("forecast").alias("Forecast"),
+        (F.sum(F.abs(F.col("forecast") - F.col("pickups"))) / F.lit(168.0 * weeks)).alias("Mean_Absolute_Error"),
+    )
+
+
+DEMAND_FORECAST_BACKTEST_SQL = """
+WITH hourly AS (
+  SELECT PULocationID AS z, date_trunc('hour', tpep_pickup_datetime) AS h, count(*) AS n FROM trips
+  WHERE PULocationID IS NOT NULL AND tpep_pickup_datetime < TIMESTAMP '2022-07-01'
+    AND tpep_pickup_datetime >= TIMESTAMP '2022-07-01' - INTERVAL 112 DAY
+  GROUP BY 1, 2
+), grid AS (
+  SELECT z, h FROM (SELECT DISTINCT z FROM hourly),
+    (SELECT unnest(generate_series(TIMESTAMP '2022-07-01' - INTERVAL 84 DAY,
+                                   TIMESTAMP '2022-07-01' - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h)
+), scored AS (
+  SELECT g.z, coalesce(a.n, 0) AS n,
+    (coalesce(w1.n, 0) + coalesce(w2.n, 0) + coalesce(w3.n, 0) + coalesce(w4.n, 0)) / 4.0 AS f
+  FROM grid g
+  LEFT JOIN hourly a ON a.z = g.z AND a.h = g.h
+  LEFT JOIN hourly w1 ON w1.z = g.z AND w1.h = g.h - INTERVAL 7 DAY
+  LEFT JOIN hourly w2 ON w2.z = g.z AND w2.h = g.h - INTERVAL 14 DAY
+  LEFT JOIN hourly w3 ON w3.z = g.z AND w3.h = g.h - INTERVAL 21 DAY
+  LEFT JOIN hourly w4 ON w4.z = g.z AND w4.h = g.h - INTERVAL 28 DAY
+)
+SELECT z AS PULocationID, CAST(sum(n) AS BIGINT) AS Pickups, CAST(sum(f) AS DOUBLE) AS Forecast,
+  CAST(avg(abs(f - n)) AS DOUBLE) AS Mean_Absolute_Error
+FROM scored GROUP BY 1
+"""
