@@ -117,9 +117,14 @@ def bucket_start(ts: Column | str, boundaries: Sequence[TimeLike]) -> Column:
 
 
 def period_label(ts: Column | str) -> Column:
-    """A period boundary as text, ``yyyy-MM-dd HH:mm:ss``."""
+    """A period boundary as text, ``yyyy-MM-dd HH:mm:ss``, in every session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def month_label(ts: Column | str) -> Column:
+    """The calendar month of ``ts`` as text, ``yyyy-MM``, in every session time zone."""
+    return F.substring(period_label(ts), 1, 7)
 
 
 def hour_label(hour: Column | str) -> Column:

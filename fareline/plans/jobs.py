@@ -14,13 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.functions.time import as_datetime
+from fareline.operators.lookups import lookup_both_roles
 from fareline.plans import defaults as D
-from fareline.plans import enrichment, fleet, graphs, models, quality, reports, shared, sketches, summaries, timeseries
+from fareline.plans import (
+    enrichment,
+    fleet,
+    graphs,
+    models,
+    publishing,
+    quality,
+    reports,
+    shared,
+    sketches,
+    summaries,
+    timeseries,
+)
 from fareline.session import checkpoint_root, job_dir
 from fareline.sources import staging
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.sources.sinks import write_report, write_table
-from fareline.sources.tables import Tables
+from fareline.sources.tables import Tables, read_trip_files, read_zones
 
 # ---------------------------------------------------------------- the six reports
 
@@ -153,6 +166,23 @@ def validate_trips(spark: SparkSession, tables_dir: str, output: str | None = No
     return spark.read.schema(CHECKED_SCHEMA).parquet(output).select(*TRIP_COLUMNS, "reason")
 
 
+def publish_clean_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Publish clean trips and quarantine the rest below ``output``, replacing the last
+    run's tables; return the monthly account of every row."""
+    t = Tables(spark, tables_dir)
+    output = output or job_dir(spark, "published", tables_dir)
+    return publishing.publish_clean_trips(t.trips, t.zones, output, **params)
+
+
+def load_raw_trip_files(spark: SparkSession, trips_folder: str, zones_csv: str) -> DataFrame:
+    """Monthly trip files whose number types differ, as one typed table with the names
+    of both zones from the published CSV lookup. No trip is dropped: the names are
+    null where an ID is null, unknown or has no name."""
+    trips, zones = read_trip_files(spark, trips_folder), read_zones(spark, zones_csv)
+    roles = [("PULocationID", "Zone", "Start"), ("DOLocationID", "Zone", "Destination")]
+    return lookup_both_roles(trips, zones, "LocationID", roles, how="left")
+
+
 def trips_without_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return enrichment.trips_without_zone(t.trips, t.zones)

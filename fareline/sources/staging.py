@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.functions.time import month_label
 from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA, ZONE_SCHEMA
 from fareline.sources.tables import read_trips, read_zones
 
@@ -25,7 +26,7 @@ LANDED_TRIP_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("pickup_mo
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
     """Trips plus ``pickup_month``, the pickup time as ``yyyy-MM`` (null stays null)."""
-    return trips.select(*TRIP_COLUMNS, F.date_format(PICKUP, "yyyy-MM").alias("pickup_month"))
+    return trips.select(*TRIP_COLUMNS, month_label(PICKUP).alias("pickup_month"))
 
 
 def land_trips(trips: DataFrame, target: str) -> None:

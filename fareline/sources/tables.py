@@ -9,6 +9,7 @@ not matter.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,25 @@ def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     else:
         raw = spark.read.parquet(path)
+    return _as_declared(raw, path, schema)
+
+
+def _as_declared(raw: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """``raw`` with exactly ``schema``'s columns; a ValueError names the key columns it lacks."""
     present = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in schema.fields if f.name in KEYS and f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     cols = []
     for field in schema.fields:
         name = present.get(field.name.lower())
-        if name is None and field.name in KEYS:
-            raise ValueError(f"{path} has no column {field.name}")
         if name is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif raw.schema[name].dataType == field.dataType:
@@ -62,6 +70,35 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_schema(spark, path, TRIP_SCHEMA)
 
 
+def _parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the Parquet files below ``folder``, in order of name."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while found.hasNext():
+        files.append(found.next().getPath().toString())
+    return sorted(f for f in files if f.endswith(".parquet"))
+
+
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip of the monthly Parquet files below ``folder``, with the declared schema.
+
+    Months disagree on number types and column order. Files that store the same
+    columns with the same types are read in one scan, and each scan is cast to
+    the declared types, so the plan grows with the number of layouts and not of
+    files. A file without one of the key columns raises a ValueError.
+    """
+    layouts: dict[tuple, list[str]] = {}
+    for file in _parquet_files(spark, folder):
+        stored = spark.read.parquet(file).schema
+        _as_declared(spark.createDataFrame([], stored), file, TRIP_SCHEMA)
+        layouts.setdefault(tuple(sorted((f.name, f.dataType.simpleString()) for f in stored)), []).append(file)
+    if not layouts:
+        raise ValueError(f"{folder} holds no Parquet files")
+    scans = [_as_declared(spark.read.parquet(*files), files[0], TRIP_SCHEMA) for files in layouts.values()]
+    return reduce(DataFrame.unionByName, scans)
+
+
 def read_zones(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The zone lookup, columns taken by name: by default LocationID, Borough,
     Zone and service_zone; ``schema`` names other columns and types.
