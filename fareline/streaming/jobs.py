@@ -11,12 +11,11 @@ file available now, stops, and returns the result table read back.
 * ``monthly_report_refresh``    -- monthly trips and means, late rows to their own month.
 * ``sliding_zone_counts``       -- per-zone pickups in hour windows sliding by 15 minutes.
 * ``dedupe``                    -- pass on each distinct record once, across files.
-* ``late_trip_drop``            -- hourly pickups with a lateness limit; late rows dropped and counted.
+* ``late_trip_drop``            -- hourly pickups with a lateness limit; late rows kept apart.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.functions.time import hour_start, wall_clock, wall_clock_instant
-from fareline.session import new_work_dir
-from fareline.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from fareline.streaming.sinks import KeyedTable
+from fareline.functions.time import hour_start
+from fareline.session import job_dir
+from fareline.streaming.sinks import DistinctTable, HourlyCountsWithLimit, KeyedTable
 from fareline.streaming.sources import prefer_rocksdb_state, trip_stream
 
-log = logging.getLogger(__name__)
-
 PICKUP = "tpep_pickup_datetime"
 TRIPS_PATTERN = "trips*.parquet"
 
@@ -175,7 +171,7 @@ def start_sliding_zone_counts(spark, landing_dir, table_path, checkpoint, patter
 def streaming_hourly_pickups(spark: SparkSession, landing_dir: str, output: str | None = None,
                              pattern: str = TRIPS_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-zone hourly pickup counts kept current as trip files land."""
-    output = output or new_work_dir(spark, "hourly-pickups")
+    output = output or job_dir(spark, "stream-hourly-pickups", landing_dir)
     return _run_keyed(spark, hourly_pickups_plan, HOURLY_PICKUPS, landing_dir, output, pattern,
                       max_files_per_trigger)
 
@@ -183,7 +179,7 @@ def streaming_hourly_pickups(spark: SparkSession, landing_dir: str, output: str
 def streaming_zone_revenue_totals(spark: SparkSession, landing_dir: str, output: str | None = None,
                                   pattern: str = TRIPS_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trips, amount charged and tips per pickup zone (null its own group)."""
-    output = output or new_work_dir(spark, "zone-revenue")
+    output = output or job_dir(spark, "stream-zone-revenue", landing_dir)
     return _run_keyed(spark, zone_revenue_totals_plan, ZONE_REVENUE_TOTALS, landing_dir, output, pattern,
                       max_files_per_trigger)
 
@@ -193,7 +189,7 @@ def streaming_max_tip_per_destination(spark: SparkSession, landing_dir: str, out
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Highest tip seen so far per drop-off zone, with all its trips counted;
     zones whose tips are all null have no row."""
-    output = output or new_work_dir(spark, "max-tip")
+    output = output or job_dir(spark, "stream-max-tip", landing_dir)
     table = _run_keyed(spark, max_tip_per_destination_plan, MAX_TIP_PER_DESTINATION, landing_dir, output, pattern,
                        max_files_per_trigger)
     return table.where(F.col("Max_Tip").isNotNull())
@@ -204,7 +200,7 @@ def streaming_monthly_report_refresh(spark: SparkSession, landing_dir: str, outp
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly trips and mean distance and total, each landed file replacing the
     rows of the months it touches; a late row updates its own pickup month."""
-    output = output or new_work_dir(spark, "monthly-report")
+    output = output or job_dir(spark, "stream-monthly-report", landing_dir)
     return _run_keyed(spark, monthly_report_plan, MONTHLY_REPORT, landing_dir, output, pattern,
                       max_files_per_trigger)
 
@@ -213,72 +209,54 @@ def streaming_sliding_zone_counts(spark: SparkSession, landing_dir: str, output:
                                   pattern: str = TRIPS_PATTERN,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-zone pickups in hour-long windows sliding every 15 minutes."""
-    output = output or new_work_dir(spark, "sliding-zone-counts")
+    output = output or job_dir(spark, "stream-sliding-zone-counts", landing_dir)
     return _run_keyed(spark, sliding_zone_counts_plan, SLIDING_ZONE_COUNTS, landing_dir, output, pattern,
                       max_files_per_trigger)
 
 
-def start_dedupe(spark, landing_dir, table_path, checkpoint, pattern="*.parquet", max_files_per_trigger=None,
-                 trigger=None) -> StreamingQuery:
-    """Append each record not seen before, in this file or any earlier one, to
-    ``table_path``. The seen records are streaming state in the checkpoint, and
-    the Parquet file sink commits each batch exactly once."""
-    prefer_rocksdb_state(spark)
-    stream = trip_stream(spark, landing_dir, pattern, max_files_per_trigger)
+def _start_sink(spark, write_batch, landing_dir, checkpoint, pattern, max_files_per_trigger, trigger) -> StreamingQuery:
     writer = (
-        stream.dropDuplicates(TRIP_COLUMNS)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table_path)
+        trip_stream(spark, landing_dir, pattern, max_files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_dedupe(spark, landing_dir, table_path, checkpoint, pattern="*.parquet", max_files_per_trigger=None,
+                 trigger=None) -> StreamingQuery:
+    """Append each record not seen before, in this file or any earlier one, to the
+    ``DistinctTable`` at ``table_path``."""
+    return _start_sink(spark, DistinctTable(table_path).write_batch, landing_dir, checkpoint, pattern,
+                       max_files_per_trigger, trigger)
+
+
 def streaming_dedupe_trips(spark: SparkSession, landing_dir: str, output: str | None = None,
                            pattern: str = TRIPS_PATTERN, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct trip records over every landed file, read back from the table."""
-    output = output or new_work_dir(spark, "dedupe")
+    output = output or job_dir(spark, "stream-dedupe", landing_dir)
     start_dedupe(spark, landing_dir, f"{output}/table", f"{output}/checkpoint", pattern,
                  max_files_per_trigger).awaitTermination()
-    return spark.read.schema(TRIP_SCHEMA).parquet(f"{output}/table")
+    return DistinctTable(f"{output}/table").read(spark)
 
 
-def late_trip_drop_plan(trips: DataFrame, lateness: str) -> DataFrame:
-    return (
-        trips.where(F.col(PICKUP).isNotNull())
-        .withColumn("__event", wall_clock_instant(PICKUP))
-        .withWatermark("__event", lateness)
-        .groupBy(F.window("__event", "1 hour").alias("w"))
-        .agg(F.count("*").alias("Trips"))
-        .select(wall_clock("w.start").alias("Hour_Start"), "Trips")
-    )
+def start_late_trip_drop(spark, landing_dir, table_path, checkpoint, lateness_hours=2, pattern="*.parquet",
+                         max_files_per_trigger=None, trigger=None) -> StreamingQuery:
+    """Count pickups per hour into the ``HourlyCountsWithLimit`` at ``table_path``."""
+    return _start_sink(spark, HourlyCountsWithLimit(table_path, lateness_hours).write_batch, landing_dir, checkpoint,
+                       pattern, max_files_per_trigger, trigger)
 
 
 def streaming_late_trip_drop(spark: SparkSession, landing_dir: str, output: str | None = None,
-                             lateness: str = "2 hours", pattern: str = TRIPS_PATTERN,
+                             lateness_hours: float = 2, pattern: str = TRIPS_PATTERN,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly pickup counts with a lateness limit.
+    """Hourly pickup counts with a lateness limit, hours still open included.
 
-    The watermark trails the latest pickup seen by ``lateness``; an hour is
-    written once the watermark passes its end, and rows arriving after that
-    are dropped by the aggregation. The number dropped in each micro-batch is
-    logged from the query's progress reports.
+    A row whose hour ended more than ``lateness_hours`` before the pickups that
+    earlier batches reached is stored under ``table/late`` instead of counted,
+    and each batch logs how many those were.
     """
-    output = output or new_work_dir(spark, "late-drop")
-    query = (
-        late_trip_drop_plan(trip_stream(spark, landing_dir, pattern, max_files_per_trigger), lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{output}/table")
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    for progress in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
-        if dropped:
-            log.warning("batch %s dropped %d late rows", progress.get("batchId"), dropped)
-    schema = T.StructType([T.StructField("Hour_Start", T.TimestampNTZType()), T.StructField("Trips", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{output}/table")
+    output = output or job_dir(spark, "stream-late-drop", landing_dir)
+    start_late_trip_drop(spark, landing_dir, f"{output}/table", f"{output}/checkpoint", lateness_hours, pattern,
+                         max_files_per_trigger).awaitTermination()
+    return HourlyCountsWithLimit(f"{output}/table", lateness_hours).read(spark)

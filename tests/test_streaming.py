@@ -6,9 +6,13 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.streaming import jobs as sjobs
+from fareline.streaming.sinks import DistinctTable, HourlyCountsWithLimit, KeyedTable
 from tests.compare import assert_same_rows
+from tests.rows import trip, trips_df
 
 
 def _land(landing: str, source: str, names_and_filters):
@@ -116,8 +120,6 @@ def test_continuous_query_keeps_table_current(spark, tmp_path, data_root):
 
 
 def test_snapshots_keep_reads_equal(spark, tmp_path, data_root):
-    from fareline.streaming.sinks import KeyedTable
-
     source = os.path.join(data_root, "odd", "trips.parquet")
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -136,3 +138,58 @@ def test_snapshots_keep_reads_equal(spark, tmp_path, data_root):
     for upto in range(5):
         assert_same_rows([tuple(r) for r in snapped.read(spark, upto=upto).collect()],
                          [tuple(r) for r in plain.read(spark, upto=upto).collect()], tol=1e-9)
+
+
+def test_one_future_row_closes_no_hours(spark, tmp_path, data_root):
+    source = os.path.join(data_root, "sf0.001", "trips.parquet")
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    _land(str(landing), source, [(f"m{m}.parquet", f"month(tpep_pickup_datetime) = {m} "
+                                  "AND year(tpep_pickup_datetime) = 2022") for m in range(2, 7)])
+    duckdb.sql(
+        f"COPY (SELECT * FROM read_parquet('{source}') WHERE month(tpep_pickup_datetime) = 1 UNION ALL "
+        f"(SELECT * REPLACE (TIMESTAMP '2023-01-01 05:00:00' AS tpep_pickup_datetime) FROM read_parquet('{source}') "
+        f"LIMIT 1)) TO '{landing}/m1.parquet' (FORMAT parquet)")
+    counted = sjobs.streaming_late_trip_drop(spark, str(landing), output=str(output), pattern="*.parquet",
+                                             max_files_per_trigger=1)
+    table = HourlyCountsWithLimit(f"{output}/table", 2)
+    landed = _expected(str(landing), "SELECT count(*) FROM trips")[0][0]
+    total = sum(r.Trips for r in counted.collect())
+    late = table.read_late(spark).count()
+    assert total + late == landed
+    assert any(r.Hour_Start.year == 2023 for r in counted.collect())
+
+
+def test_half_written_snapshot_and_replayed_batch_lose_no_key(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), ["k"], T.StructType.fromDDL("k bigint, v bigint"), snapshot_every=2)
+    batch = lambda low, high: spark.range(low, high).select(F.col("id").alias("k"), F.lit(high).cast("long").alias("v"))
+    table.write_batch(batch(0, 100), 0)
+    # Made-up remains of a snapshot that a stop cut short: 10 of 150 keys and no success mark.
+    partial = f"{table.snapshots}/snapshot_id=1"
+    batch(0, 10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    assert not os.path.exists(f"{partial}/_SUCCESS")
+    assert table.read(spark).count() == 100
+    table.write_batch(batch(50, 150), 1)
+    table.write_batch(batch(50, 150), 1)
+    assert os.path.exists(f"{partial}/_SUCCESS")
+    assert {r.k: r.v for r in table.read(spark).collect()} == {k: 100 if k < 50 else 150 for k in range(150)}
+
+
+def test_dedupe_treats_signed_zeros_as_equal_and_replays_safely(spark, tmp_path):
+    table = DistinctTable(str(tmp_path / "table"))
+    first = trips_df(spark, [trip(extra=0.0), trip(extra=-0.0), trip(passenger_count=None)] + [trip()] * 50)
+    table.write_batch(first, 0)
+    assert table.read(spark).count() == 2
+    second = trips_df(spark, [trip(extra=-0.0), trip(passenger_count=None), trip(pickup="2022-05-01 00:00:00")])
+    for _ in range(2):
+        table.write_batch(second, 1)
+        assert table.read(spark).count() == 3
+
+
+def test_default_folder_resumes(spark, tmp_path, data_root):
+    source = os.path.join(data_root, "sf0.001", "trips.parquet")
+    _land(str(tmp_path), source, [("trips.parquet", "true")])
+    first = sjobs.streaming_late_trip_drop(spark, str(tmp_path)).collect()
+    again = sjobs.streaming_late_trip_drop(spark, str(tmp_path)).collect()
+    assert_same_rows([tuple(r) for r in again], [tuple(r) for r in first])
+    assert sum(r.Trips for r in again) == _expected(str(tmp_path), "SELECT count(*) FROM trips")[0][0]
