@@ -30,7 +30,7 @@ def batch_jobs() -> dict:
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "tables_dir"]:
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
             out[name] = fn
     return out
 
@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.stage_trip_inputs(spark, args.tables, target=args.output)
     elif args.command == "validate":
         jobs.validate_trips(spark, args.tables, output=args.output)
+    elif args.name in jobs.STUDY_REPORTS:
+        batch_jobs()[args.name](spark, args.tables, output=args.output)
     else:
         write_report(batch_jobs()[args.name](spark, args.tables), args.output)
 

@@ -2,8 +2,9 @@
 ``tables_dir/<name>.parquet`` by declared schema and returns the report's lazy
 DataFrame. Keyword arguments override the report's defaults.
 
+The six study reports also write their rows as headed CSV, replacing the folder.
 Jobs that land tables (staging, validation, deduplication, the full report
-run) write below ``output`` when given, else into a fresh folder under the
+run) write below ``output`` when given, else into a fixed folder under the
 session's ``spark.checkpoint.dir``, and return what they wrote, read back.
 """
 
@@ -43,31 +44,55 @@ def trips_with_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.with_zone_names(t.trips, t.zones)
 
 
-def max_tip_trips(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+STUDY_REPORTS = [
+    "max_tip_trips",
+    "monthly_max_toll_trips",
+    "period_averages_by_zone",
+    "period_averages_by_location",
+    "peak_passenger_hours",
+    "top_tip_days",
+]
+
+
+def _report_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the CSV of a report goes unless the caller names a folder."""
+    return f"{job_dir(spark, 'reports', tables_dir)}/{name}"
+
+
+def max_tip_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.max_tip_trips(t.trips, t.zones, **params)
+    report = reports.max_tip_trips(t.trips, t.zones, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "max_tip_trips"))
 
 
-def monthly_max_toll_trips(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+def monthly_max_toll_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.monthly_max_toll_trips(t.trips, t.zones, **params)
+    report = reports.monthly_max_toll_trips(t.trips, t.zones, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "monthly_max_toll_trips"))
 
 
-def period_averages_by_zone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+def period_averages_by_zone(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.period_averages_by_zone(t.trips, t.zones, **params)
+    report = reports.period_averages_by_zone(t.trips, t.zones, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "period_averages_by_zone"))
 
 
-def period_averages_by_location(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return reports.period_averages_by_location(Tables(spark, tables_dir).trips, **params)
+def period_averages_by_location(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = reports.period_averages_by_location(t.trips, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "period_averages_by_location"))
 
 
-def peak_passenger_hours(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return reports.peak_passenger_hours(Tables(spark, tables_dir).trips, **params)
+def peak_passenger_hours(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = reports.peak_passenger_hours(t.trips, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "peak_passenger_hours"))
 
 
-def top_tip_days(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return reports.top_tip_days(Tables(spark, tables_dir).trips, **params)
+def top_tip_days(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = reports.top_tip_days(t.trips, **params)
+    return write_report(report, output or _report_folder(spark, tables_dir, "top_tip_days"))
 
 
 def write_all_reports(
@@ -114,8 +139,7 @@ def write_all_reports(
         plans["peak_passenger_hours"] = reports.peak_passenger_hours(trips, **peak)
         plans["top_tip_days"] = reports.top_tip_days(trips, **tips)
     folders = {}
-    for name in ["max_tip_trips", "monthly_max_toll_trips", "period_averages_by_zone",
-                 "period_averages_by_location", "peak_passenger_hours", "top_tip_days"]:
+    for name in STUDY_REPORTS:
         folders[name] = f"{output}/{name}"
         write_report(plans[name], folders[name])
     return folders

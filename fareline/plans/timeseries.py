@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.time import TimeLike, hour_start, seconds_between, ts_literal, week_start
+from fareline.functions.time import (
+    TimeLike,
+    epoch_micros,
+    from_epoch_micros,
+    hour_start,
+    seconds_between,
+    ts_literal,
+    week_start,
+)
 from fareline.plans import defaults as D
 from fareline.operators.periods import in_range
 from fareline.plans.summaries import YEAR_SQL
@@ -123,13 +131,20 @@ def sliding_window_trip_counts(
     trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END
 ) -> DataFrame:
     """Pickups in hour-long windows starting on every quarter hour; each pickup
-    counts in four windows."""
-    w = F.window(PICKUP, "60 minutes", "15 minutes")
+    counts in four windows. Pickups are counted per quarter hour first, so only
+    those counts are repeated, not the trips."""
+    quarter = F.floor(epoch_micros(PICKUP) / F.lit(900_000_000))
+    quarters = in_range(trips, start, end).groupBy(quarter.alias("quarter")).agg(F.count("*").alias("n"))
+    first = F.explode(F.sequence(F.col("quarter") - 3, F.col("quarter"))).alias("first")
     return (
-        in_range(trips, start, end)
-        .groupBy(w.alias("w"))
-        .agg(F.count("*").alias("Trips"))
-        .select(F.col("w.start").alias("Window_Start"), F.col("w.end").alias("Window_End"), "Trips")
+        quarters.select(first, "n")
+        .groupBy("first")
+        .agg(F.sum("n").alias("Trips"))
+        .select(
+            from_epoch_micros(F.col("first") * F.lit(900_000_000)).alias("Window_Start"),
+            from_epoch_micros((F.col("first") + 4) * F.lit(900_000_000)).alias("Window_End"),
+            "Trips",
+        )
         .orderBy("Window_Start")
     )
 

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fareline.session import checkpoint_root
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with the report as headed CSV parts.
 
-    Overwrite mode removes the earlier output before the new write starts, so a
-    failed run has to be repeated. A sorted report keeps
-    its order across the part files because the sort range-partitions it.
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with the report as headed CSV parts; return the rows written.
+
+    The report is computed into the checkpoint folder first, so a run that fails
+    on the way leaves the earlier output in place, and using the returned rows
+    does not compute them again. A sorted report keeps its order across the
+    part files because the sort range-partitions it.
     Blanks around text are kept (Spark's CSV writer trims them by default),
     so names such as a zone ending in a space are written byte for byte.
     """
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return rows
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+import pytest
+
 from fareline.plans import jobs
 from fareline.sources.schema import TRIP_COLUMNS
 from fareline.sources.sinks import write_report
@@ -109,3 +111,16 @@ def test_landed_folder_is_a_tables_folder(spark, tmp_path, sf_tiny):
         raw = job(spark, sf_tiny)
         assert landed.columns == raw.columns
         assert_same_rows([tuple(r) for r in landed.collect()], [tuple(r) for r in raw.collect()])
+
+
+@pytest.mark.parametrize("job", [
+    jobs.max_tip_trips, jobs.monthly_max_toll_trips, jobs.period_averages_by_zone, jobs.period_averages_by_location,
+    jobs.peak_passenger_hours, jobs.top_tip_days], ids=lambda job: job.__name__)
+def test_each_report_writes_its_rows_as_csv_and_a_rerun_replaces_them(spark, sf_tiny, tmp_path, job):
+    out = str(tmp_path / "report")
+    for _ in range(2):
+        rows = job(spark, sf_tiny, output=out)
+        written = spark.read.schema(rows.schema).option("header", True).option("enforceSchema", False).option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
+        assert rows.count() > 0
+        assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in rows.collect()])

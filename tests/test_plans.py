@@ -3,20 +3,35 @@ columns a report needs, lookups are broadcast, and no Python runs."""
 
 import pytest
 
-from fareline.plans import jobs
+from fareline.plans import jobs, reports
+from fareline.sources.tables import Tables
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def report(plan, *tables):
+    """The plan of a report over a tables folder, before its job runs and writes it."""
+    def build(spark, folder):
+        t = Tables(spark, folder)
+        return plan(*[getattr(t, name) for name in tables])
+    build.__name__ = plan.__name__
+    return build
+
+
+period_averages_by_zone = report(reports.period_averages_by_zone, "trips", "zones")
+monthly_max_toll_trips = report(reports.monthly_max_toll_trips, "trips", "zones")
+peak_passenger_hours = report(reports.peak_passenger_hours, "trips")
+top_tip_days = report(reports.top_tip_days, "trips")
+
 CORE = [
-    jobs.max_tip_trips,
-    jobs.monthly_max_toll_trips,
-    jobs.period_averages_by_zone,
-    jobs.period_averages_by_location,
-    jobs.peak_passenger_hours,
-    jobs.top_tip_days,
+    report(reports.max_tip_trips, "trips", "zones"),
+    monthly_max_toll_trips,
+    period_averages_by_zone,
+    report(reports.period_averages_by_location, "trips"),
+    peak_passenger_hours,
+    top_tip_days,
 ]
 
 
@@ -30,7 +45,7 @@ def test_range_pushed_and_no_python(spark, sf_small, job):
 
 
 def test_zone_lookups_are_broadcast_and_columns_pruned(spark, sf_small):
-    plan = plan_of(jobs.period_averages_by_zone(spark, sf_small))
+    plan = plan_of(period_averages_by_zone(spark, sf_small))
     assert plan.count("BroadcastHashJoin") == 2
     assert (
         "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,trip_distance:double,"
@@ -39,13 +54,13 @@ def test_zone_lookups_are_broadcast_and_columns_pruned(spark, sf_small):
 
 
 def test_best_toll_is_a_partial_aggregate(spark, sf_small):
-    plan = plan_of(jobs.monthly_max_toll_trips(spark, sf_small))
+    plan = plan_of(monthly_max_toll_trips(spark, sf_small))
     assert "partial_min" in plan
     assert "Window" not in plan
 
 
 WINDOWED = [
-    jobs.peak_passenger_hours, jobs.top_tip_days, jobs.busiest_pickup_zones_by_month,
+    peak_passenger_hours, top_tip_days, jobs.busiest_pickup_zones_by_month,
     jobs.top_destinations_per_zone, jobs.zone_peak_hours, jobs.zone_share_of_borough,
     jobs.running_daily_revenue, jobs.weekly_zone_rankings, jobs.rolling_7day_average_trips,
     jobs.longest_pickup_gap_per_zone, jobs.passenger_count_distribution, jobs.approx_top_pickup_zones,
