@@ -444,15 +444,18 @@ def zone_communities(spark: SparkSession, tables_dir: str, **params) -> DataFram
 
 
 def tip_given_classifier(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return models.tip_given_classifier(Tables(spark, tables_dir).trips, **params)
+    t = Tables(spark, tables_dir)
+    return models.tip_given_classifier(t.app_rides, t.zones, **params)
 
 
 def fare_prediction_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return models.fare_prediction_model(Tables(spark, tables_dir).trips, **params)
+    t = Tables(spark, tables_dir)
+    return models.fare_prediction_model(t.app_rides, t.zones, **params)
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return models.trip_duration_model(Tables(spark, tables_dir).trips, **params)
+    t = Tables(spark, tables_dir)
+    return models.trip_duration_model(t.app_rides, t.zones, **params)
 
 
 def demand_profile_clusters(spark: SparkSession, tables_dir: str, **params) -> DataFrame:

@@ -11,10 +11,9 @@
 
 Features are built with Spark expressions and MLlib transformers (one-hot
 codes for hours, weekdays and zones, assembled into sparse vectors), so
-training is a distributed optimisation over partitions. Trips are split into
-training and held-out rows by a hash of the row, so the split is stable
-across runs and partitionings. Each model report returns its held-out
-metrics next to the training ones.
+training is a distributed optimisation over partitions. Rides are split into
+training and held-out rows by a hash of the ride ID, so the split is stable
+across runs and partitionings, and the models return their held-out predictions.
 """
 
 from __future__ import annotations
@@ -24,17 +23,17 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.time import TimeLike, add_seconds, as_datetime, minutes_between
+from fareline.operators.lookups import lookup
 from fareline.operators.periods import in_range
 from fareline.plans import defaults as D
 from fareline.session import checkpoint_root
-from fareline.sources.schema import TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -43,136 +42,79 @@ DROPOFF = "tpep_dropoff_datetime"
 HOLDOUT_SHARE = 0.2
 
 
-def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out rows by a seeded hash of the whole record; repeated
-    records fall on the same side, so none is scored on data it was trained on."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in TRIP_COLUMNS]), F.lit(1000))
-    marked = rows.withColumn("__holdout", bucket < F.lit(int(HOLDOUT_SHARE * 1000)))
-    return marked.where(~F.col("__holdout")), marked.where(F.col("__holdout"))
-
-
-def _pickup_features(rows: DataFrame) -> DataFrame:
-    """Known-at-pickup codes: hour, weekday, pickup and drop-off zone."""
-    return rows.select(
-        "*",
-        F.hour(PICKUP).cast("double").alias("f_hour"),
-        (F.dayofweek(PICKUP) - 1).cast("double").alias("f_weekday"),
-        F.col("PULocationID").cast("double").alias("f_pickup"),
-        F.col("DOLocationID").cast("double").alias("f_dropoff"),
-    )
-
-
-def _encoder() -> OneHotEncoder:
-    return OneHotEncoder(
-        inputCols=["f_hour", "f_weekday", "f_pickup", "f_dropoff"],
-        outputCols=["v_hour", "v_weekday", "v_pickup", "v_dropoff"],
-        handleInvalid="keep",
+def _ride_features(rides: DataFrame, zones: DataFrame, seed: int) -> DataFrame:
+    """Rides with what is known at pickup, and ``held_out`` by a seeded hash of the ride ID.
+    A ride without a quoted distance counts as 0 miles with a flag of its own."""
+    named = lookup(rides, zones, "PULocationID", "LocationID", {"Borough": "f_borough"}, "left")
+    return named.select(
+        *rides.columns,
+        "f_borough",
+        F.hour(PICKUP).cast("string").alias("f_hour"),
+        F.dayofweek(PICKUP).cast("string").alias("f_weekday"),
+        F.col("PULocationID").cast("string").alias("f_pickup"),
+        F.col("DOLocationID").cast("string").alias("f_dropoff"),
+        F.coalesce("quoted_distance", F.lit(0.0)).alias("f_distance"),
+        F.col("quoted_distance").isNull().cast("double").alias("f_no_quote"),
+        (F.pmod(F.xxhash64(F.lit(seed), "ride_id"), F.lit(1000)) < int(HOLDOUT_SHARE * 1000)).alias("held_out"),
     )
 
 
-def _metrics_row(model_name: str, split: str, scored: DataFrame, label: str, kind: str) -> DataFrame:
-    if kind == "classification":
-        auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(scored)
-        stats = scored.agg(
-            F.count("*").alias("Trips"),
-            F.avg(F.col(label)).alias("Positive_Rate"),
-            F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("Accuracy"),
-        )
-        return stats.select(F.lit(model_name).alias("Model"), F.lit(split).alias("Split"), "Trips",
-                            "Positive_Rate", "Accuracy", F.lit(float(auc)).alias("AUC"))
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    rmse = evaluator.evaluate(scored, {evaluator.metricName: "rmse"})
-    mae = evaluator.evaluate(scored, {evaluator.metricName: "mae"})
-    r2 = evaluator.evaluate(scored, {evaluator.metricName: "r2"})
-    stats = scored.agg(F.count("*").alias("Trips"), F.stddev_pop(label).alias("Label_Stddev"))
-    return stats.select(F.lit(model_name).alias("Model"), F.lit(split).alias("Split"), "Trips",
-                        F.lit(float(rmse)).alias("RMSE"), F.lit(float(mae)).alias("MAE"),
-                        F.lit(float(r2)).alias("R2"), "Label_Stddev")
-
-
-def _fit_and_report(name: str, rows: DataFrame, stages: list, label: str, kind: str, seed: int) -> DataFrame:
-    checkpoint_root(rows.sparkSession)
-    train, test = _split(rows, seed)
-    train = train.checkpoint()
-    test = test.checkpoint()
-    model = Pipeline(stages=stages).fit(train)
-    return _metrics_row(name, "train", model.transform(train), label, kind).unionByName(
-        _metrics_row(name, "test", model.transform(test), label, kind)
-    )
+def _predict_held_out(rows: DataFrame, usable: Column, estimator, numbers: list[str]) -> DataFrame:
+    """Fit on the usable rows that are not held out; predict every held-out row."""
+    codes = ["f_hour", "f_weekday", "f_pickup", "f_dropoff", "f_borough"]
+    stages = [
+        StringIndexer(inputCols=codes, outputCols=[f"i_{c}" for c in codes], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"i_{c}" for c in codes], outputCols=[f"v_{c}" for c in codes]),
+        VectorAssembler(inputCols=[f"v_{c}" for c in codes] + numbers, outputCol="features"),
+        estimator,
+    ]
+    model = Pipeline(stages=stages).fit(rows.where(~F.col("held_out") & usable))
+    return model.transform(rows.where("held_out"))
 
 
 def tip_given_classifier(
-    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7
+    rides: DataFrame, zones: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7
 ) -> DataFrame:
-    """Logistic regression predicting ``tip_amount > 0`` for card-paid trips
-    (payment code 1) from hour, weekday, both zones, distance and fare.
-    Returns AUC, accuracy and the tipped share on training and held-out trips."""
-    rows = (
-        in_range(trips, start, end)
-        .where(
-            (F.col("payment_type") == 1)
-            & F.col("PULocationID").isNotNull()
-            & F.col("DOLocationID").isNotNull()
-            & F.col("tip_amount").isNotNull()
-            & (F.col("trip_distance") >= 0)
-            & (F.col("trip_distance") <= 100)
-            & (F.col("fare_amount") >= 0)
-            & (F.col("fare_amount") <= 500)
-        )
-        .withColumn("label", (F.col("tip_amount") > 0).cast("double"))
-    )
-    rows = _pickup_features(rows)
-    assembler = VectorAssembler(
-        inputCols=["v_hour", "v_weekday", "v_pickup", "v_dropoff", "trip_distance", "fare_amount"],
-        outputCol="features",
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
-    return _fit_and_report("tip_given_classifier", rows, [_encoder(), assembler, lr], "label", "classification", seed)
-
-
-def _regression_rows(trips: DataFrame, start, end) -> DataFrame:
-    return _pickup_features(
-        in_range(trips, start, end).where(
-            F.col("PULocationID").isNotNull()
-            & F.col("DOLocationID").isNotNull()
-            & (F.col("trip_distance") > 0)
-            & (F.col("trip_distance") <= 100)
-            & (F.col(DROPOFF) > F.col(PICKUP))
-            & (F.col("total_amount") > 0)
-            & (F.col("total_amount") <= 1000)
-        )
+    """For every held-out card-paid app ride, the chance that it carries a tip, by
+    logistic regression on hour, weekday, zones, borough, quoted distance and fare."""
+    cards = in_range(rides, start, end).where("payment_type = 1")
+    rows = _ride_features(cards, zones, seed).withColumns({
+        "label": (F.coalesce("tip_amount", F.lit(0.0)) > 0).cast("double"),
+        "f_fare": F.coalesce("fare_amount", F.lit(0.0)),
+    })
+    model = LogisticRegression(maxIter=50, regParam=0.01)
+    scored = _predict_held_out(rows, F.lit(True), model, ["f_distance", "f_no_quote", "f_fare"])
+    return scored.select(
+        "ride_id", (F.col("label") == 1).alias("Tipped"), vector_to_array("probability")[1].alias("Tip_Probability")
     )
 
 
 def fare_prediction_model(
-    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7
+    rides: DataFrame, zones: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7,
+    max_training_amount: float = 500.0,
 ) -> DataFrame:
-    """Linear regression of ``total_amount`` from what is known when the trip
-    starts: hour, weekday, both zones and the expected distance (the recorded
-    distance stands in for a routed estimate). Refunds and outliers are left
-    out of training. Returns RMSE, MAE and R² on training and held-out trips."""
-    rows = _regression_rows(trips, start, end)
-    assembler = VectorAssembler(
-        inputCols=["v_hour", "v_weekday", "v_pickup", "v_dropoff", "trip_distance"], outputCol="features"
-    )
-    lr = LinearRegression(featuresCol="features", labelCol="total_amount", regParam=0.01, maxIter=50)
-    stages = [_encoder(), assembler, lr]
-    return _fit_and_report("fare_prediction_model", rows, stages, "total_amount", "regression", seed)
+    """For every held-out app ride, the amount charged as predicted before the start
+    from hour, weekday, zones and quoted distance. Refunds and amounts above
+    ``max_training_amount`` are left out of training, never of the predictions."""
+    rows = _ride_features(in_range(rides, start, end), zones, seed)
+    usable = (F.col("total_amount") > 0) & (F.col("total_amount") <= max_training_amount)
+    model = LinearRegression(labelCol="total_amount", regParam=0.01, maxIter=50)
+    scored = _predict_held_out(rows, usable, model, ["f_distance", "f_no_quote"])
+    return scored.select("ride_id", "total_amount", F.col("prediction").alias("Predicted_Amount"))
 
 
 def trip_duration_model(
-    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7
+    rides: DataFrame, zones: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, seed: int = 7,
+    max_training_minutes: float = 180.0,
 ) -> DataFrame:
-    """Linear regression of ride minutes from pickup hour, weekday, both zones and
-    distance, over rides up to three hours. Returns RMSE, MAE and R² on
-    training and held-out trips."""
-    rows = _regression_rows(trips, start, end).withColumn("minutes", minutes_between(PICKUP, DROPOFF))
-    rows = rows.where(F.col("minutes") <= 180)
-    assembler = VectorAssembler(
-        inputCols=["v_hour", "v_weekday", "v_pickup", "v_dropoff", "trip_distance"], outputCol="features"
-    )
-    lr = LinearRegression(featuresCol="features", labelCol="minutes", regParam=0.01, maxIter=50)
-    return _fit_and_report("trip_duration_model", rows, [_encoder(), assembler, lr], "minutes", "regression", seed)
+    """For every held-out app ride, its minutes as predicted from hour, weekday, zones
+    and quoted distance. Rides that end before they start or take longer than
+    ``max_training_minutes`` are left out of training, never of the predictions."""
+    rows = _ride_features(in_range(rides, start, end), zones, seed).withColumn("Minutes", minutes_between(PICKUP, DROPOFF))
+    usable = (F.col("Minutes") > 0) & (F.col("Minutes") <= max_training_minutes)
+    model = LinearRegression(labelCol="Minutes", regParam=0.01, maxIter=50)
+    scored = _predict_held_out(rows, usable, model, ["f_distance", "f_no_quote"])
+    return scored.select("ride_id", "Minutes", F.col("prediction").alias("Predicted_Minutes"))
 
 
 def demand_profile_clusters(

@@ -93,3 +93,19 @@ NAMED_TRIP_SCHEMA = T.StructType(
     TRIP_SCHEMA.fields
     + [T.StructField("Start", T.StringType()), T.StructField("Destination", T.StringType())]
 )
+
+# Rides booked in an app: they have a key and a distance quoted before the start.
+APP_RIDE_SCHEMA = T.StructType(
+    [
+        T.StructField("ride_id", T.LongType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("DOLocationID", T.LongType()),
+        T.StructField("quoted_distance", T.DoubleType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+    ]
+)

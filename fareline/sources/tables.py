@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.sources.schema import (
+    APP_RIDE_SCHEMA,
     PAYMENT_TYPE_SCHEMA,
     RATE_CODE_SCHEMA,
     TRIP_SCHEMA,
@@ -139,6 +140,10 @@ class Tables:
     def trips(self) -> DataFrame:
         return read_trips(self.spark, self.path("trips"))
 
+    @property
+    def app_rides(self) -> DataFrame:
+        return _read_by_schema(self.spark, self.path("app_rides"), APP_RIDE_SCHEMA)
+
     @property
     def zones(self) -> DataFrame:
         return read_zones(self.spark, self.zones_path())

@@ -4,6 +4,7 @@ their own dispersion, and the seasonal forecast against a brute-force mean."""
 import datetime as dt
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 
 from fareline.plans import jobs, models
@@ -12,37 +13,29 @@ from tests.compare import duckdb_rows
 YEAR = "tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-01-01'"
 
 
-def _by_split(rows):
-    return {r.Split: r for r in rows}
+def _r2(pairs):
+    mean = sum(a for a, _ in pairs) / len(pairs)
+    return 1 - sum((a - p) ** 2 for a, p in pairs) / sum((a - mean) ** 2 for a, _ in pairs)
 
 
-def test_fare_model_beats_the_mean_on_held_out_trips(spark, sf_small):
-    m = _by_split(jobs.fare_prediction_model(spark, sf_small).collect())
-    assert set(m) == {"train", "test"}
-    assert m["test"].Trips > 0.1 * m["train"].Trips
-    assert m["test"].R2 > 0.5
-    assert m["test"].RMSE < m["test"].Label_Stddev
+def test_fare_predictions_beat_the_mean_on_held_out_rides(spark, sf_small):
+    rows = jobs.fare_prediction_model(spark, sf_small).collect()
+    rides = duckdb.sql(f"SELECT count(*) FROM '{sf_small}/app_rides.parquet' WHERE {YEAR}").fetchall()[0][0]
+    assert 0.17 < len(rows) / rides < 0.23 and len({r.ride_id for r in rows}) == len(rows)
+    assert _r2([(r.total_amount, r.Predicted_Amount) for r in rows if r.total_amount > 0]) > 0.5
 
 
-def test_duration_model_beats_the_mean_on_held_out_trips(spark, sf_small):
-    m = _by_split(jobs.trip_duration_model(spark, sf_small).collect())
-    assert m["test"].R2 > 0.5
-    assert m["test"].RMSE < m["test"].Label_Stddev
+def test_duration_predictions_beat_the_mean_on_held_out_rides(spark, sf_small):
+    rows = jobs.trip_duration_model(spark, sf_small).collect()
+    assert _r2([(r.Minutes, r.Predicted_Minutes) for r in rows if 0 < r.Minutes <= 180]) > 0.5
 
 
-def test_tip_classifier_covers_card_trips_and_keeps_majority_accuracy(spark, sf_small):
-    m = _by_split(jobs.tip_given_classifier(spark, sf_small).collect())
-    eligible = duckdb_rows(
-        sf_small,
-        f"SELECT count(*) FROM trips WHERE {YEAR} AND payment_type = 1 AND PULocationID IS NOT NULL "
-        "AND DOLocationID IS NOT NULL AND tip_amount IS NOT NULL AND trip_distance BETWEEN 0 AND 100 "
-        "AND fare_amount BETWEEN 0 AND 500",
-    )[0][0]
-    assert m["train"].Trips + m["test"].Trips == eligible
-    test = m["test"]
-    assert 0.0 <= test.AUC <= 1.0
-    majority = max(test.Positive_Rate, 1 - test.Positive_Rate)
-    assert test.Accuracy >= majority - 0.02
+def test_tip_chances_rank_tipped_rides_first(spark, sf_small):
+    rows = sorted(jobs.tip_given_classifier(spark, sf_small).collect(), key=lambda r: r.Tip_Probability)
+    tipped = [i for i, r in enumerate(rows, start=1) if r.Tipped]
+    others = len(rows) - len(tipped)
+    area = (sum(tipped) - len(tipped) * (len(tipped) + 1) / 2) / (len(tipped) * others)
+    assert area > 0.6, area
 
 
 def test_demand_clusters_group_similar_profiles(spark, sf_small):
