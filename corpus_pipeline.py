@@ -7,7 +7,7 @@ checkpoint folder, so a failed stage can be run again on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import decontamination, mixing, near_dedup, quality, resharding
@@ -27,17 +27,41 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.judge(docs, trusted).where("kept").select(*docs.columns)
 
 
+def _key() -> Column:
+    """Tells documents apart by id and text, as one id may stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` less the documents whose key is in ``keys(key)``."""
+    return docs.join(sized_broadcast(keys.select(F.col("key").alias("__key"))), _key() == F.col("__key"), "left_anti")
+
+
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy")).checkpoint()
-    return docs.join(sized_broadcast(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    """Keeps the document with the smallest id of every group of near-duplicates.
+
+    Of rows that repeat both id and text one stays. A null id counts as the largest.
+    """
+    found = near_dedup.near_duplicates(docs.select(_key().alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("key"), "component_id", "kept").distinct().checkpoint()
+    shared = found.where("NOT kept").select("component_id").distinct()
+    members = found.join(sized_broadcast(shared), "component_id", "left_semi").select("key", "component_id").checkpoint()
+    rows = docs.select("doc_id", _key().alias("key")).groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")).checkpoint()
+    named = members.join(rows, "key").checkpoint()
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("first"))
+    copies = named.join(sized_broadcast(first), "component_id").where("key <> first").select("key").checkpoint()
+    left = _without(docs, copies)
+    repeated = rows.where("rows > 1").select("key").checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = left.withColumn("__key", _key()).join(sized_broadcast(repeated.withColumnRenamed("key", "__key")), "__key", "left_semi")
+    return _without(left, repeated).unionByName(once.dropDuplicates(["__key"]).drop("__key"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.contaminated(docs, _table(spark, sf_dir, "benchmark"))
-    leaks = found.where("contaminated").select(F.col("doc_id").alias("leak")).distinct().checkpoint()
-    return docs.join(sized_broadcast(leaks), F.col("doc_id") == F.col("leak"), "left_anti")
+    found = decontamination.contaminated(docs.select(_key().alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("key")).distinct().checkpoint())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
