@@ -20,6 +20,8 @@ WINDOW_WORDS = 10
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Windows, candidates or words sent to every executor at most; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
+#: Joins ``(doc_id, key)`` with ``(of, of_key)``; documents without an id are told apart by their text.
+SAME_DOCUMENT = "doc_id <=> of AND key = of_key"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -90,13 +92,14 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("at") >= F.col("offset"))
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("offset") + 1).alias("start"), "length")).alias("starts"))
+        .select(F.col("doc_id").alias("of"), F.col("key").alias("of_key"), "starts")
         .checkpoint()
     )
     candidates = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
     # Each candidate's words, read from the whole text; places near its end may give shorter ones.
     passages = (
         docs.withColumn("key", key)
-        .join(F.broadcast(starts) if candidates <= BROADCAST_ROWS else starts, ["doc_id", "key"])
+        .join(F.broadcast(starts) if candidates <= BROADCAST_ROWS else starts, F.expr(SAME_DOCUMENT))
         .select("doc_id", "key", "starts", words_of(F.col("text")).alias("all"))
         .select(
             "doc_id",
@@ -118,13 +121,13 @@ def _summary(docs: DataFrame, hits: DataFrame) -> DataFrame:
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     own = F.greatest(F.col("end") - F.greatest("start", F.coalesce(covered, F.lit(0))), F.lit(0))
     words = spans.withColumn("own", own).groupBy("doc_id", "key").agg(F.sum("own").alias("n_hit"))
-    ids = hits.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    found = words.join(ids, ["doc_id", "key"]).select(
-        F.col("doc_id").alias("of"), F.col("key").alias("of_key"), "n_hit", "items"
+    ids = hits.groupBy(F.col("doc_id").alias("of"), F.col("key").alias("of_key")).agg(
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")
     )
+    found = words.join(ids, F.expr(SAME_DOCUMENT)).select("of", "of_key", "n_hit", "items")
     return (
         docs.select("doc_id", F.xxhash64("text").alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-        .join(sized_broadcast(found, BROADCAST_ROWS), F.expr("doc_id <=> of AND key = of_key"), "left")
+        .join(sized_broadcast(found, BROADCAST_ROWS), F.expr(SAME_DOCUMENT), "left")
         .select(
             "doc_id",
             "n_words",

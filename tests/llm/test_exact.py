@@ -142,6 +142,14 @@ def test_benchmark_passages(spark, texts):
     assert sum(r.contaminated for r in got.values()) > 8
 
 
+def test_benchmark_passages_in_documents_without_id(spark):
+    item, other = made_up_texts(2, seed=2)
+    docs = documents(spark, [f"so {item}", other, f"and {item}"]).withColumn("doc_id", F.when(F.col("doc_id") == 2, 2))
+    found = decontamination.contaminated(docs, spark.createDataFrame([("i", item)], "item_id string, text string")).collect()
+    n = len(PLAIN_WORD.findall(fold(item)))
+    assert sorted((r.doc_id or 0, r.n_hit, r["items"], r.contaminated) for r in found) == [(0, 0, [], False), (0, n, ["i"], True), (2, n, ["i"], True)]
+
+
 def test_quality_counts(spark, texts):
     docs = documents(spark, texts)
     got = {r.doc_id: r for r in quality.judge(clashing(docs), docs.where("doc_id % 3 = 0")).collect()}
