@@ -54,7 +54,7 @@ def encoded(texts: Sequence[str | None], lower: bool = False) -> list[bytes]:
     return [b.lower() for b in raw] if lower else raw
 
 
-def pieces(texts: Sequence[bytes]) -> Iterator[slice]:
+def pieces(texts: Sequence[bytes] | Sequence[str]) -> Iterator[slice]:
     """Consecutive slices of ``texts`` holding about ``PIECE_BYTES`` each."""
     first, held = 0, 0
     for i, t in enumerate(texts):

@@ -19,6 +19,22 @@ def test_toxic_words_are_learned(spark):
     assert len(found) == 400 + len(ODD_TEXTS) and all(0 <= r.t.score <= 1 for r in found)
 
 
+def test_toxic_words_in_any_script_and_next_to_punctuation(spark):
+    """Made up: invented insults inside a clause without blanks, after a shared first half, and after punctuation."""
+    rng = random.Random(5)
+    clause = lambda: "".join(rng.choices("天地人你我他大小上下来去山水火木金土日月", k=30))
+    makers = [
+        lambda toxic: f"{clause()}{'龘靐' if toxic else ''}{clause()}",
+        lambda toxic: " ".join([*rng.choices(["дом", "река", "грубый", "лес"], k=20), "грубзяк" if toxic else "грубый", "поле"]),
+        lambda toxic: " ".join([*rng.choices(["home", "river", "wood", "you"], k=20), "you/zzgrub" if toxic else "you/me", "...“river”"]),
+    ]
+    for make in makers:
+        docs = documents(spark, [make(i % 2 == 0) for i in range(400)])
+        label = F.when(F.col("doc_id") < 300, (F.col("doc_id") % 2 == 0).cast("int"))
+        found = docs.select("doc_id", toxicity.toxicity_of(docs.withColumn("toxic", label)).alias("t")).where("doc_id >= 300").collect()
+        assert sum((r.t.score >= 0.3) == (r.doc_id % 2 == 0) for r in found) >= 97
+
+
 def test_maximal_runs():
     assert [r[:2] for r in toxicity.best_runs(toxicity.np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))] == [(0, 1), (2, 3), (4, 11)]
 
