@@ -237,8 +237,10 @@ def fit(labelled: DataFrame) -> Model:
         .to_pandas()
     )
     scores, rate = fit_scores(counts)
-    known = labelled.where("toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    share = min(1.0, CALIBRATION_DOCUMENTS / max(known.count(), 1))
+    known = labelled.where("toxic IS NOT NULL").select("doc_id", "text", (F.col("toxic").cast("double") != 0).alias("toxic"))
+    n_known = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    n_clean, n_toxic = n_known.get(False, 0), n_known.get(True, 0)
+    share = F.when(F.col("toxic"), CALIBRATION_DOCUMENTS / max(n_toxic, 1)).otherwise(CALIBRATION_DOCUMENTS / max(n_clean, 1))
     held = labelled.sparkSession.sparkContext.broadcast(scores)
 
     def heights(texts: pd.Series) -> pd.DataFrame:
@@ -246,19 +248,20 @@ def fit(labelled: DataFrame) -> Model:
         return pd.DataFrame(found, columns=["n", "best"])
 
     sample = (
-        known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(10**12)) < share * 10**12)
         .select("toxic", F.pandas_udf(heights, "n long, best double")("text").alias("r"))
         .select("toxic", "r.*")
         .where("n > 0")
         .toPandas()
     )
-    clean, toxic = sample[sample["toxic"] == 0], sample[sample["toxic"] != 0]
+    is_toxic = sample["toxic"].astype(bool)
+    clean, toxic = sample[~is_toxic], sample[is_toxic]
     model = Model(scores, rate)
     if len(clean) and len(toxic):
         model.size = len(clean) / float((clean["n"] * np.exp(-rate * clean["best"])).sum())
         rare = np.maximum(chance(toxic["n"].to_numpy(), toxic["best"].to_numpy(), model), 1e-300)
         model.shape = min(1.0, len(toxic) / max(float(-np.log(rare).sum()), 1e-9))
-        model.toxic_share = len(toxic) / len(sample)
+        model.toxic_share = n_toxic / (n_toxic + n_clean)
     return model
 
 

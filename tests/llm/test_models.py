@@ -35,6 +35,14 @@ def test_toxic_words_in_any_script_and_next_to_punctuation(spark):
         assert sum((r.t.score >= 0.3) == (r.doc_id % 2 == 0) for r in found) >= 97
 
 
+def test_rare_toxic_labels_count_in_full(spark, monkeypatch):
+    """Made up: 8 of 400 texts hold an invented insult, and few labelled texts are sampled."""
+    monkeypatch.setattr(toxicity, "CALIBRATION_DOCUMENTS", 20)
+    docs = documents(spark, [t if i % 50 else f"{t} zzgrub" for i, t in enumerate(made_up_texts(400))])
+    model = toxicity.fit(docs.withColumn("toxic", (F.col("doc_id") % 50 == 0).cast("int")))
+    assert model.toxic_share == 8 / 400
+
+
 def test_maximal_runs():
     assert [r[:2] for r in toxicity.best_runs(toxicity.np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))] == [(0, 1), (2, 3), (4, 11)]
 
