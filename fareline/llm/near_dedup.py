@@ -300,5 +300,6 @@ def _compare_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
         .join(texts.withColumnRenamed("doc_id", "id"), "id")
         .groupBy("bucket", "low", "high")
         .applyInPandas(block_links, "a long, b long")
+        .select(F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("b", F.lit(0)).alias("b"))  # never null, as ids are
         .distinct()
     )

@@ -17,6 +17,7 @@ from fareline.llm import (
     near_dedup,
     quality,
     resharding,
+    simhash,
     token_counts,
     toxicity,
 )
@@ -127,3 +128,8 @@ def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None
     return _table(spark, folder, "documents").select("doc_id", token_counts.tokens_of(spark, path).alias("t")).select(
         "doc_id", "t.*"
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of close ones."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))

@@ -7,6 +7,7 @@ other character contains the byte of a blank.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -66,6 +67,16 @@ def pieces(texts: Sequence[bytes] | Sequence[str]) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
+def stretches(text, between: re.Pattern, size: int = PIECE_BYTES) -> Iterator:
+    """``text`` in stretches of about ``size``, cut only where ``between`` matches."""
+    at = 0
+    while at < len(text):
+        cut = between.search(text, at + size)
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
+
+
 def split_words(texts: Sequence[bytes]) -> Words:
     """All words of ``texts``, in order."""
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
