@@ -98,10 +98,9 @@ def close_groups(task: np.ndarray, path: np.ndarray) -> np.ndarray:
     waiting = [[np.stack([first, end, first, end, top])], *([] for _ in range(DIFFERING_BITS))]
     while any(waiting):
         spent = next(k for k, pairs in enumerate(waiting) if pairs)
-        pairs = waiting[spent].pop()
-        if pairs.shape[1] > PAIRS_AT_ONCE:
-            waiting[spent].append(pairs[:, PAIRS_AT_ONCE:])
-            pairs = pairs[:, :PAIRS_AT_ONCE]
+        pairs = np.concatenate(waiting[spent], axis=1)
+        waiting[spent] = [pairs[:, PAIRS_AT_ONCE:]] if pairs.shape[1] > PAIRS_AT_ONCE else []
+        pairs = pairs[:, :PAIRS_AT_ONCE]
         changes = np.cumsum(np.diff(group, prepend=group[:1]) != 0)
         a, a_end, b, b_end, bit = pairs
         one_group = (changes[a] == changes[a_end - 1]) & (changes[b] == changes[b_end - 1]) & (group[a] == group[b])
