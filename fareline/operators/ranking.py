@@ -5,10 +5,10 @@ group holding a large share of the rows does not become one huge task:
 
 * ``rows_at_max`` compares every row with a scalar subquery (a partial and
   final max), so the filter runs in parallel over all rows.
-* ``rows_at_group_max`` aggregates the per-group maximum map-side, then joins
-  it back, broadcast when the number of groups allows.
-* ``best_row_per_group`` takes the minimum of a struct that starts with the
-  ordering fields; Spark combines it map-side like any min.
+* ``rows_at_group_max`` aggregates the per-group maximum map-side, keeps that
+  small table, then joins it back, broadcast when the number of groups allows.
+* ``best_row_per_group`` finds the rows at each group's best first value in the
+  same way and only orders those.
 * ``top_k_per_group`` and ``ranks_to_columns`` are meant for already
   aggregated rows, where a group's size is bounded by the key domain.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.lookups import fits_broadcast
+from fareline.session import checkpoint_root
 
 # Groups below this count are broadcast when joined back to their rows.
 GROUP_BROADCAST_LIMIT = 2_000_000
@@ -33,20 +34,25 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
     return df.where(F.col(value) == top)
 
 
+def _rows_at_group_best(df: DataFrame, keys: Sequence[str], best: Column, matches: Column) -> DataFrame:
+    """Rows of ``df`` for which ``matches`` holds with their group's ``best``, there named ``__best``.
+
+    The table of best values is computed once, into the checkpoint folder.
+    """
+    checkpoint_root(df.sparkSession)
+    top = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(best.alias("__best")).checkpoint()
+    if fits_broadcast(top, GROUP_BROADCAST_LIMIT):
+        top = F.broadcast(top)
+    return df.join(top, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys] + [matches], "left_semi")
+
+
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """All rows whose ``value`` equals their group's largest non-null ``value``.
 
     Rows with a null key are dropped. The maxima table has one row per group.
     """
-    keys = list(keys)
-    top = f"__max_{value}"
-    maxima = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.max(value).alias(top))
-    maxima = maxima.select(*[F.col(k).alias(f"__k_{k}") for k in keys], top)
-    if fits_broadcast(maxima, GROUP_BROADCAST_LIMIT):
-        maxima = F.broadcast(maxima)
-    cond = [F.col(k) == F.col(f"__k_{k}") for k in keys] + [F.col(value) == F.col(top)]
-    joined = df.join(maxima, cond, "left_semi")
-    return joined
+    filled = df.dropna(subset=list(keys))
+    return _rows_at_group_best(filled, keys, F.max(value), F.col(value) == F.col("__best"))
 
 
 def order_key(columns: Sequence[tuple[str, str]]) -> list[Column]:
@@ -76,15 +82,18 @@ def best_row_per_group(
     """Exactly one whole row per group: the first under ``order``, a total order
     when it names every column. Output: the group keys, then ``df``'s columns.
 
-    Implemented as ``min(struct(order fields, row))``, a partial aggregate.
+    A hash aggregate finds each group's best value of the first column in
+    ``order``. Only the rows that have it are compared whole, by ``min(struct(order
+    fields, row))``.
     """
-    keys = [F.col(k) if isinstance(k, str) else k for k in keys]
-    key_names = [f"__g{i}" for i in range(len(keys))]
-    best = (
-        df.groupBy(*[k.alias(n) for k, n in zip(keys, key_names)])
-        .agg(F.min(F.struct(*order_key(order), F.struct(*df.columns).alias("row"))).alias("__best"))
-    )
-    return best.select(*key_names, *[F.col(f"__best.row.{c}").alias(c) for c in df.columns])
+    names = [f"__g{i}" for i in range(len(keys))]
+    keyed = df.withColumns({n: F.col(k) if isinstance(k, str) else k for k, n in zip(keys, names, strict=True)})
+    first, direction = order[0]
+    best = F.max(first) if direction == "desc" else F.min(first)
+    ties = _rows_at_group_best(keyed, names, best, F.col(first).eqNullSafe(F.col("__best")))
+    row = F.struct(*df.columns).alias("row")
+    chosen = ties.groupBy(*names).agg(F.min(F.struct(*order_key(order), row)).alias("__row"))
+    return chosen.select(*names, *[F.col(f"__row.row.{c}").alias(c) for c in df.columns])
 
 
 def top_k_per_group(

@@ -25,7 +25,10 @@ from fareline.plans import (
     publishing,
     quality,
     reports,
+    revisions,
+    rides,
     shared,
+    shifts,
     sketches,
     summaries,
     timeseries,
@@ -207,6 +210,36 @@ def load_raw_trip_files(spark: SparkSession, trips_folder: str, zones_csv: str)
     return lookup_both_roles(trips, zones, "LocationID", roles, how="left")
 
 
+def merge_ride_feeds(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Write metered trips and app rides as one table, replacing earlier output; return
+    the app's share of rides per month and pickup zone."""
+    output = output or job_dir(spark, "merged-rides", tables_dir)
+    t = Tables(spark, tables_dir)
+    merged = rides.merge_ride_feeds(t.trips, t.app_rides, **params)
+    write_table(merged, output)
+    return rides.app_share_by_zone(spark.read.schema(merged.schema).parquet(output))
+
+
+def monthly_revenue_revisions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a version of each month's app revenue for every file not published yet;
+    return all versions."""
+    output = output or job_dir(spark, "revenue-revisions", tables_dir)
+    return revisions.publish_revisions(spark, Tables(spark, tables_dir).app_rides, output)
+
+
+def app_ride_price_check(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rides.app_ride_price_check(t.app_rides, t.trips, **params)
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return rides.zone_travel_times(Tables(spark, tables_dir).app_rides, **params)
+
+
+def zone_demand_shifts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return shifts.zone_demand_shifts(Tables(spark, tables_dir).trips, **params)
+
+
 def trips_without_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return enrichment.trips_without_zone(t.trips, t.zones)

@@ -98,14 +98,17 @@ NAMED_TRIP_SCHEMA = T.StructType(
 APP_RIDE_SCHEMA = T.StructType(
     [
         T.StructField("ride_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
         T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
         T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
         T.StructField("PULocationID", T.LongType()),
         T.StructField("DOLocationID", T.LongType()),
         T.StructField("quoted_distance", T.DoubleType()),
+        T.StructField("trip_distance", T.DoubleType()),
         T.StructField("payment_type", T.LongType()),
         T.StructField("fare_amount", T.DoubleType()),
         T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
         T.StructField("total_amount", T.DoubleType()),
     ]
 )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fareline.session import checkpoint_root
 
@@ -35,3 +38,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def add_part(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the table at ``path`` as a part of its own, seen once it is complete."""
+    df.write.parquet(f"{path}/part-{uuid.uuid4().hex}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All complete parts of a table; no rows if there are none yet.
+
+    Spark leaves a ``_SUCCESS`` file in a folder it has finished.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*/_SUCCESS")
+    files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    parts = [f.getPath().getParent().toString() for f in files]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)

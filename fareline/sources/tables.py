@@ -9,8 +9,11 @@ not matter.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from fareline.sources.schema import (
     ZONE_SCHEMA,
 )
 
+#: Files whose layout is read at the same time.
+FILES_AT_ONCE = 32
 
 #: Columns that reports join or filter on; a table without them is not the one expected.
 KEYS = {"LocationID", "payment_type", "RatecodeID", "tpep_pickup_datetime", "PULocationID", "DOLocationID"}
@@ -44,12 +49,17 @@ def _read_by_schema(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return _as_declared(raw, path, schema)
 
 
-def _as_declared(raw: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """``raw`` with exactly ``schema``'s columns; a ValueError names the key columns it lacks."""
-    present = {c.lower(): c for c in raw.columns}
+def _key_columns(names: list[str], path: str, schema: T.StructType) -> None:
+    present = {c.lower() for c in names}
     missing = [f.name for f in schema.fields if f.name in KEYS and f.name.lower() not in present]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
+def _as_declared(raw: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """``raw`` with exactly ``schema``'s columns; a ValueError names the key columns it lacks."""
+    _key_columns(raw.columns, path, schema)
+    present = {c.lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
         name = present.get(field.name.lower())
@@ -67,8 +77,15 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
     Files keep their own number types and are cast column by column, as monthly
     files disagree on them. Range filters on the pickup time still reach the scan.
+    Spark reads and compares the types of all files on its executors; only if they
+    disagree are the files sorted by layout first.
     """
-    return _read_by_schema(spark, path, TRIP_SCHEMA)
+    try:
+        return _as_declared(spark.read.option("mergeSchema", True).parquet(path), path, TRIP_SCHEMA)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return read_trip_files(spark, path)
 
 
 def _parquet_files(spark: SparkSession, folder: str) -> list[str]:
@@ -90,9 +107,11 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     files. A file without one of the key columns raises a ValueError.
     """
     layouts: dict[tuple, list[str]] = {}
-    for file in _parquet_files(spark, folder):
-        stored = spark.read.parquet(file).schema
-        _as_declared(spark.createDataFrame([], stored), file, TRIP_SCHEMA)
+    files = _parquet_files(spark, folder)
+    with ThreadPoolExecutor(FILES_AT_ONCE) as readers:
+        schemas = list(readers.map(lambda file: spark.read.parquet(file).schema, files))
+    for file, stored in zip(files, schemas, strict=True):
+        _key_columns(stored.names, file, TRIP_SCHEMA)
         layouts.setdefault(tuple(sorted((f.name, f.dataType.simpleString()) for f in stored)), []).append(file)
     if not layouts:
         raise ValueError(f"{folder} holds no Parquet files")

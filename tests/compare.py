@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["trips", "zones", "payment_types", "rate_codes"]
+TABLES = ["trips", "zones", "payment_types", "rate_codes", "app_rides"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -4,12 +4,13 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.plans import jobs
 from fareline.sources.schema import TRIP_COLUMNS
 from fareline.sources.sinks import write_report
 from fareline.sources.staging import read_landed_trips
-from fareline.sources.tables import read_zones
+from fareline.sources.tables import Tables, read_trips, read_zones
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.rows import zones_df
 
@@ -124,3 +125,30 @@ def test_each_report_writes_its_rows_as_csv_and_a_rerun_replaces_them(spark, sf_
             "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
         assert rows.count() > 0
         assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in rows.collect()])
+
+
+def test_a_folder_of_files_with_different_number_types_is_one_table(spark, tmp_path, sf_tiny):
+    """Months that store codes as doubles or short integers read, report and stage like one table."""
+    whole = Tables(spark, sf_tiny).trips
+    folder = str(tmp_path / "raw")
+    months = [whole.where(f"month(tpep_pickup_datetime) % 3 = {k}") for k in range(3)]
+    months[1] = months[1].withColumns({c: F.col(c).cast("double") for c in ("VendorID", "PULocationID", "payment_type")})
+    months[2] = months[2].withColumns({c: F.col(c).cast("int") for c in ("VendorID", "DOLocationID")}).drop("airport_fee")
+    for k, month in enumerate(months):
+        month.coalesce(1).write.parquet(f"{folder}/trips.parquet/month={k}")
+    Tables(spark, sf_tiny).zones.write.parquet(f"{folder}/zones.parquet")
+
+    lost = F.when(F.month("tpep_pickup_datetime") % 3 != 2, F.col("airport_fee"))
+    expected = whole.withColumn("airport_fee", lost)
+    mixed = read_trips(spark, f"{folder}/trips.parquet")
+    assert mixed.schema == expected.schema
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, expected.collect()))
+    march = mixed.where("tpep_pickup_datetime >= timestamp_ntz'2022-03-01'")
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual") == 3
+
+    landed = jobs.stage_trip_inputs(spark, folder, target=str(tmp_path / "landed"))
+    assert Counter(r[:19] for r in landed.collect()) == Counter(map(tuple, expected.collect()))
+    report = jobs.period_averages_by_zone(spark, folder, output=str(tmp_path / "report"))
+    same = jobs.period_averages_by_zone(spark, sf_tiny, output=str(tmp_path / "same"))
+    assert_same_rows([tuple(r) for r in report.collect()], [tuple(r) for r in same.collect()])

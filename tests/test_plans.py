@@ -53,10 +53,11 @@ def test_zone_lookups_are_broadcast_and_columns_pruned(spark, sf_small):
     )
 
 
-def test_best_toll_is_a_partial_aggregate(spark, sf_small):
+def test_only_trips_at_a_months_highest_toll_are_ordered(spark, sf_small):
     plan = plan_of(monthly_max_toll_trips(spark, sf_small))
-    assert "partial_min" in plan
     assert "Window" not in plan
+    ordered = plan[plan.index("partial_min"):]
+    assert "LeftSemi" in ordered and ordered.index("LeftSemi") < ordered.index("FileScan")
 
 
 WINDOWED = [
