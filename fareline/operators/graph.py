@@ -106,6 +106,8 @@ def pagerank(
             if _l1_change(ranks, settled) < tolerance:
                 break
             settled = ranks
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} steps")
     total = ranks.select(F.sum("rank")).scalar()
     return ranks.select("id", (F.col("rank") / total).alias("rank"))
 

@@ -10,7 +10,7 @@ session's ``spark.checkpoint.dir``, and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,13 +184,18 @@ CHECKED_SCHEMA = T.StructType(
 def validate_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:
     """Write clean trips to ``output/outcome=valid`` and rejected ones, with their
     reason, to ``output/outcome=quarantine`` in one pass; return every row read
-    back with its reason (null when clean)."""
+    back with its reason (null when clean). A RuntimeError tells when the rows
+    written are not as many as those read."""
     output = output or job_dir(spark, "validated", tables_dir)
     t = Tables(spark, tables_dir)
-    checked = enrichment.classify_trips(t.trips, t.zones, **params)
+    seen = Observation("validated trips")
+    checked = enrichment.classify_trips(t.trips.observe(seen, F.count("*").alias("read")), t.zones, **params)
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     write_table(checked.withColumn("outcome", outcome), output, partition_by=["outcome"])
-    return spark.read.schema(CHECKED_SCHEMA).parquet(output).select(*TRIP_COLUMNS, "reason")
+    written = spark.read.schema(CHECKED_SCHEMA).parquet(output)
+    if written.count() != seen.get["read"]:
+        raise RuntimeError(f"{seen.get['read']} trips were read, but {written.count()} written to {output}")
+    return written.select(*TRIP_COLUMNS, "reason")
 
 
 def publish_clean_trips(spark: SparkSession, tables_dir: str, output: str | None = None, **params) -> DataFrame:

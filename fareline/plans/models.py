@@ -24,7 +24,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +58,34 @@ def _ride_features(rides: DataFrame, zones: DataFrame, seed: int) -> DataFrame:
     )
 
 
+CODES = ["f_hour", "f_weekday", "f_pickup", "f_dropoff", "f_borough"]
+
+
 def _predict_held_out(rows: DataFrame, usable: Column, estimator, numbers: list[str]) -> DataFrame:
-    """Fit on the usable rows that are not held out; predict every held-out row."""
-    codes = ["f_hour", "f_weekday", "f_pickup", "f_dropoff", "f_borough"]
+    """Fit on the usable rows that are not held out; every held-out row with its ``linear`` score.
+
+    The score is written out as one expression over the row's columns, so the
+    result's plan holds the fitted numbers and no model. There is one weight for
+    each code seen in training, so their number is bounded by the zones; an
+    unseen code adds nothing.
+    """
     stages = [
-        StringIndexer(inputCols=codes, outputCols=[f"i_{c}" for c in codes], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"i_{c}" for c in codes], outputCols=[f"v_{c}" for c in codes]),
-        VectorAssembler(inputCols=[f"v_{c}" for c in codes] + numbers, outputCol="features"),
+        StringIndexer(inputCols=CODES, outputCols=[f"i_{c}" for c in CODES], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"i_{c}" for c in CODES], outputCols=[f"v_{c}" for c in CODES]),
+        VectorAssembler(inputCols=[f"v_{c}" for c in CODES] + numbers, outputCol="features"),
         estimator,
     ]
-    model = Pipeline(stages=stages).fit(rows.where(~F.col("held_out") & usable))
-    return model.transform(rows.where("held_out"))
+    fitted = Pipeline(stages=stages).fit(rows.where(~F.col("held_out") & usable)).stages
+    weights = [float(w) for w in fitted[-1].coefficients]
+    score = F.lit(float(fitted[-1].intercept))
+    for code, labels in zip(CODES, fitted[0].labelsArray, strict=True):
+        own, weights = weights[: len(labels)], weights[len(labels) :]
+        if own:
+            known = F.create_map(*[F.lit(x) for pair in zip(labels, own, strict=True) for x in pair])
+            score += F.coalesce(known[F.col(code)], F.lit(0.0))
+    for number, weight in zip(numbers, weights, strict=True):
+        score += F.col(number) * F.lit(weight)
+    return rows.where("held_out").withColumn("linear", score)
 
 
 def tip_given_classifier(
@@ -85,7 +101,7 @@ def tip_given_classifier(
     model = LogisticRegression(maxIter=50, regParam=0.01)
     scored = _predict_held_out(rows, F.lit(True), model, ["f_distance", "f_no_quote", "f_fare"])
     return scored.select(
-        "ride_id", (F.col("label") == 1).alias("Tipped"), vector_to_array("probability")[1].alias("Tip_Probability")
+        "ride_id", (F.col("label") == 1).alias("Tipped"), (1 / (1 + F.exp(-F.col("linear")))).alias("Tip_Probability")
     )
 
 
@@ -100,7 +116,7 @@ def fare_prediction_model(
     usable = (F.col("total_amount") > 0) & (F.col("total_amount") <= max_training_amount)
     model = LinearRegression(labelCol="total_amount", regParam=0.01, maxIter=50)
     scored = _predict_held_out(rows, usable, model, ["f_distance", "f_no_quote"])
-    return scored.select("ride_id", "total_amount", F.col("prediction").alias("Predicted_Amount"))
+    return scored.select("ride_id", "total_amount", F.col("linear").alias("Predicted_Amount"))
 
 
 def trip_duration_model(
@@ -114,7 +130,7 @@ def trip_duration_model(
     usable = (F.col("Minutes") > 0) & (F.col("Minutes") <= max_training_minutes)
     model = LinearRegression(labelCol="Minutes", regParam=0.01, maxIter=50)
     scored = _predict_held_out(rows, usable, model, ["f_distance", "f_no_quote"])
-    return scored.select("ride_id", "Minutes", F.col("prediction").alias("Predicted_Minutes"))
+    return scored.select("ride_id", "Minutes", F.col("linear").alias("Predicted_Minutes"))
 
 
 def demand_profile_clusters(

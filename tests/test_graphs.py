@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from fareline.operators import graph
 from fareline.plans import jobs
 from tests.compare import duckdb_rows
 
@@ -96,3 +97,10 @@ def test_communities_cover_every_zone(spark, case):
     assert set(got.values()) <= nodes
     again = {r.LocationID: r.Community for r in jobs.zone_communities(spark, tables).collect()}
     assert again == got
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    vertices = spark.createDataFrame([(1,), (2,)], "id long")
+    edges = spark.createDataFrame([(1, 2, 1.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.pagerank(vertices, edges, tolerance=0.0, max_iterations=20)

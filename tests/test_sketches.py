@@ -8,6 +8,7 @@ import pytest
 
 from fareline.plans import jobs, sketches
 from tests.compare import assert_matches_sql, duckdb_rows
+from tests.rows import trip, trips_df
 
 YEAR = "tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-01-01'"
 
@@ -115,6 +116,12 @@ def test_sample_is_reproducible_subset_within_bounds(spark, sf_small):
         assert abs(kept_month[month] - 0.1 * n) <= 4 * math.sqrt(n * 0.1) + 1
 
 
+def test_exact_repeats_are_drawn_one_by_one(spark):
+    trips = trips_df(spark, [trip()]).crossJoin(spark.range(10_000)).drop("id")
+    kept = [sketches.sample_trips_by_month(trips, fraction=0.5, seed=s).count() for s in range(3)]
+    assert all(4800 < n < 5200 for n in kept) and len(set(kept)) > 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fare_distance_fit(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
