@@ -36,7 +36,12 @@ def loose_words(text: str | Column) -> Column:
 
     No letter changes into a character that ends a word, so places agree.
     """
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+
+
+def _lower(text: Column) -> Column:
+    """Lower case that does not depend on what stands next to a letter: a sigma is always σ."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
         windows.select("words")
         .distinct()
         .select("words", F.posexplode("words").alias("offset", "word"))
-        .withColumn("word", F.lower("word"))
+        .withColumn("word", _lower(F.col("word")))
     )
     vocabulary = placed.select("word").distinct()
     used = docs.select(F.explode(loose_words(F.col("text"))).alias("word"))

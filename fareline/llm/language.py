@@ -8,7 +8,6 @@ log-likelihood by more than a penalty that grows with its length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ STEPS = 6
 TINY = np.float32(1e-37)
 NO_LANGUAGE = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def count_grams(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +115,7 @@ def identify(texts: list[str | None], langs: list[str], model: np.ndarray) -> pd
     """Each text's main language, its proportion, and all languages of its set."""
     out = []
     raw = encoded([t.lower() if t else t for t in texts])
-    spoken = [bool(langs) and bool(t) and _LETTER.search(t) is not None for t in texts]
+    spoken = [bool(langs) and bool(t) and any(map(str.isalpha, t)) for t in texts]
     for piece in pieces(raw):
         words = split_words(raw[piece])
         full = np.flatnonzero(words.counts)

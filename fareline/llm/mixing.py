@@ -115,18 +115,18 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.withColumns(
-        {"size": word_count("text"), "draw": F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << DIGIT_BITS * LEVELS) - 1))}
+        {"size": word_count("text"), "__draw": F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << DIGIT_BITS * LEVELS) - 1))}
     )
-    drawn = sized.select("source", "size", "draw").checkpoint()
+    drawn = sized.select("source", "size", F.col("__draw").alias("draw")).checkpoint()
     targets = source_targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
     below = thresholds(drawn, targets)
     plan = targets.join(below, F.expr("source <=> of"), "left").select(
-        F.col("source").alias("of"), "source_size", "target", F.coalesce("below", F.lit(0)).alias("below")
+        F.col("source").alias("__of"), "source_size", "target", F.coalesce("below", F.lit(0)).alias("__below")
     )
     whole = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
     return (
         sized.drop("source_size", "target")
-        .join(sized_broadcast(plan), F.expr("source <=> of"))
-        .withColumn("rounds", (whole + (F.col("draw") < F.col("below")).cast("int")).cast("int"))
-        .drop("draw", "below", "of")
+        .join(sized_broadcast(plan), F.expr("source <=> __of"))
+        .withColumn("rounds", (whole + (F.col("__draw") < F.col("__below")).cast("int")).cast("int"))
+        .drop("__draw", "__below", "__of")
     )

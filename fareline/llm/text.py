@@ -127,9 +127,9 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
 
 
 def sums_between(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Sum of ``values[start:end]`` for each pair of bounds."""
+    """Sum of ``values[start:end]`` for each pair of bounds; there is nothing beyond the last value."""
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    return total[np.maximum(end, start)] - total[start]
+    return total[np.clip(end, start, len(values))] - total[np.minimum(start, len(values))]
 
 
 def text_bounds(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

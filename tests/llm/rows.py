@@ -43,5 +43,5 @@ def clashing(docs: DataFrame) -> DataFrame:
     """``docs`` with more columns, named like ones that operators add."""
     from pyspark.sql import functions as F
 
-    names = ["size", "shard", "slot", "n_words", "kept", "component_id", "target", "rounds", "key", "word", "n", "words"]
+    names = ["size", "shard", "slot", "n_words", "kept", "component_id", "target", "rounds", "key", "word", "n", "words", "of", "draw", "below"]
     return docs.withColumns({name: F.lit("own") for name in names})

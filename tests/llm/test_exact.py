@@ -142,6 +142,14 @@ def test_benchmark_passages(spark, texts):
     assert sum(r.contaminated for r in got.values()) > 8
 
 
+def test_capital_greek_words_are_found_whatever_follows(spark):
+    text = "ΟΔΟΣ.ΑΒΓ ΛΟΓΟΣ ΜΕΡΟΣ.ΟΔΟΣ ΤΕΛΟΣ"
+    docs = documents(spark, [text, f"x ΠΟΛΟΣ.{text}.y"])
+    items = spark.createDataFrame([("i", text), ("j", "ΠΟΛΟΣ")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {0: (6, ["i"]), 1: (7, ["i", "j"])}
+
+
 def test_benchmark_passages_in_documents_without_id(spark):
     item, other = made_up_texts(2, seed=2)
     docs = documents(spark, [f"so {item}", other, f"and {item}"]).withColumn("doc_id", F.when(F.col("doc_id") == 2, 2))
