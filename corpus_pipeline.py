@@ -21,10 +21,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """What operators read, and the whole row beside it, safe from columns that they add."""
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("__row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops short and repetitive documents and those unlike trusted ones."""
     trusted = _table(spark, sf_dir, "labels").where("quality = 1")
-    return quality.judge(docs, trusted).where("kept").select(*docs.columns)
+    return quality.judge(_packed(docs), trusted).where("kept").select("__row.*")
 
 
 def _key() -> Column:
@@ -66,8 +71,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats each document as often as the mix of sources takes it."""
-    mixed = mixing.mix_sources(docs).where("rounds > 0")
-    return mixed.withColumn("round", F.explode(F.sequence(F.lit(1), "rounds"))).select(*docs.columns)
+    mixed = mixing.mix_sources(_packed(docs)).where("rounds > 0")
+    return mixed.select("__row", F.explode(F.sequence(F.lit(1), "rounds"))).select("__row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
