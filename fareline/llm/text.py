@@ -15,7 +15,7 @@ import numpy as np
 
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Bytes of text whose arrays are held at once; one longer text is held whole.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _IS_BLANK = np.zeros(256, dtype=bool)
 _IS_BLANK[list(BLANKS)] = True
