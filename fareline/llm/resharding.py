@@ -8,7 +8,10 @@ of a shard stay first, so the borders between transfers fall on small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.session import checkpoint_root
@@ -113,10 +116,50 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) ->
     )
 
 
-def write_moved(placed: DataFrame, folder: str) -> None:
-    """Adds the documents that change their shard to ``folder``, in one subfolder per new shard.
+def shard_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that hold the documents of a shard folder now.
+
+    They are named by the newest complete list that ``rewrite_shards`` left below
+    ``_lists``; before its first run they are all files of the folder.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_lists/*/_SUCCESS")
+    lists = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    newest = max((f.getPath().getParent().toString() for f in lists), default=None)
+    if newest:
+        return sorted(r.file for r in spark.read.schema("file string").parquet(newest).collect())
+    return _files_below(spark, folder)
+
+
+def _files_below(spark: SparkSession, folder: str) -> list[str]:
+    docs = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    return sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a shard folder, each once."""
+    return spark.read.parquet(*shard_files(spark, folder))
+
+
+def rewrite_shards(spark: SparkSession, folder: str, size: Column, n_shards: int) -> None:
+    """Spread the documents of ``folder`` evenly over ``n_shards`` shards.
 
-    Files of documents that stay are not written again.
+    The files hold all columns, each document's ``shard`` among them. A file that loses a
+    document is written anew, with each document in a file of its shard; all
+    others stay as they are. New files go to a folder of their own, and one list of
+    the files that count from then on is written last. A run that stops
+    before leaves the earlier list in force. Files that no longer count are kept.
     """
-    moved = placed.where("shard <> old_shard")
-    moved.repartition("shard", "old_shard").write.mode("append").partitionBy("shard").parquet(folder)
+    docs = spark.read.parquet(*shard_files(spark, folder))
+    kept = docs.withColumns({"__whole": F.struct("*"), "__file": F.col("_metadata.file_path")})
+    placed = reshard(kept, F.col("shard"), size, n_shards)
+    files = placed.groupBy("__file").agg(F.bool_or(F.col("shard") != F.col("old_shard")).alias("changed")).collect()
+    changed = [(f["__file"],) for f in files if f.changed]
+    if not changed:
+        return
+    run = f"{folder}/files-{uuid.uuid4().hex}"
+    rows = placed.join(F.broadcast(spark.createDataFrame(changed, "__file string")), "__file", "left_semi")
+    rows = rows.select(F.col("shard").alias("in_shard"), "__whole.*").withColumn("shard", F.col("in_shard"))
+    rows.repartition("in_shard").write.partitionBy("in_shard").parquet(run)
+    now = [f["__file"] for f in files if not f.changed] + _files_below(spark, run)
+    name = f"{time.time_ns():020d}"
+    spark.createDataFrame([(f,) for f in now], "file string").coalesce(1).write.parquet(f"{folder}/_lists/{name}")

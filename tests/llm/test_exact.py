@@ -196,13 +196,23 @@ def test_even_shards(spark, texts):
     assert sum(r.size for r in got if r.shard != r.old_shard) < 1.05 * least
 
 
-def test_moved_files_hold_whole_documents(spark, tmp_path):
-    docs = documents(spark, made_up_texts(200))
-    placed = resharding.reshard(docs, F.lit(0), F.octet_length("text") + 1, 4)
-    resharding.write_moved(placed, str(tmp_path / "moved"))
-    stays = placed.where("shard = 0").select("doc_id", "text")
-    both = stays.union(spark.read.parquet(str(tmp_path / "moved")).select("doc_id", "text"))
-    assert sorted(both.collect()) == sorted(docs.select("doc_id", "text").collect())
+def test_rewritten_shards_hold_each_document_once(spark, tmp_path):
+    folder = str(tmp_path / "shards")
+    docs = clashing(documents(spark, [None, *made_up_texts(300)]))
+    old = docs.withColumn("shard", F.when(F.col("doc_id") < 200, 0).otherwise(F.col("doc_id").cast("int") % 3))
+    old.repartition("shard").write.parquet(f"{folder}/first")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    expected = sorted((r.doc_id, r.text or "", r.size) for r in docs.collect())
+    for run in range(3):
+        before = set(resharding.shard_files(spark, folder))
+        resharding.rewrite_shards(spark, folder, size, 4)
+        if run == 1:  # a stopped run leaves files that no complete list names
+            docs.withColumn("shard", F.lit(0)).write.parquet(f"{folder}/files-stopped")
+        now = resharding.read_shards(spark, folder)
+        assert sorted((r.doc_id, r.text or "", r.size) for r in now.collect()) == expected
+        held = Counter({r.shard: r.n for r in now.groupBy("shard").agg(F.sum(size).alias("n")).collect()})
+        assert len(held) == 4 and max(held.values()) < 1.1 * min(held.values())
+    assert before & set(resharding.shard_files(spark, folder))
 
 
 def test_cheapest_flow():
