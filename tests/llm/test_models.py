@@ -64,8 +64,8 @@ def test_token_counts_are_greedy():
 
 def test_notices_with_their_wording():
     text = "About\nThis work is licensed under the GNU General Public License,\nversion 3.\nLicensed under CC BY-SA 4.0."
-    assert [n[:2] for n in licenses.find_notices(text)] == [(1, "GPL-3.0"), (3, "CC-BY-SA-4.0")]
-    assert licenses.find_notices("released under the mit license")[0][3] == []
+    assert [n.license for n in licenses.find_notices(text)] == ["GPL-3.0", "CC-BY-SA-4.0"]
+    assert licenses.find_notices("released under the mit license")[0].differences == ()
     assert licenses.find_notices("A driving license is needed.") == [] == licenses.find_notices(None)
 
 
