@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.lookups import fits_broadcast
-from fareline.session import checkpoint_root
+from fareline.session import checkpoint_root, new_work_dir
+from fareline.sources.sinks import write_table
 
 
 def _small(df: DataFrame, small: bool) -> DataFrame:
@@ -145,38 +146,61 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source) -> DataFrame:
     return reached
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, max_iterations: int = 20) -> DataFrame:
-    """``(id, community)``: weighted label propagation on the undirected graph.
+def communities(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, community)``: groups with more weight inside than their sizes would give by chance.
 
-    Every step each vertex adopts the label carrying the most edge weight among
-    its neighbours (ties to the smallest label; a vertex without neighbours
-    keeps its own). Stops when no label changes or after ``max_iterations``.
+    Every vertex begins as a group. In each round two groups merge if each is the
+    other's best partner: the one with which modularity rises most. The links of merged
+    groups are added up, so the graph shrinks from round to round. It ends when no
+    merger raises modularity. Edge direction does not count. A community is named by its
+    smallest id; a vertex without edges is one by itself.
     """
-    vertices, edges, small = _prepare(vertices, edges.select("src", "dst", "weight"))
-    links = (
-        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-        .checkpoint()
-    )
-    labels = vertices.select("id", F.col("id").alias("community"))
-    for _ in range(max_iterations):
-        votes = (
-            links.join(_small(labels, small), links.src == labels.id)
-            .groupBy(F.col("dst").alias("id"), "community")
-            .agg(F.sum("weight").alias("w"))
-        )
-        best = votes.groupBy("id").agg(F.min(F.struct((-F.col("w")).alias("nw"), "community")).alias("b"))
-        new = (
-            labels.join(best.select("id", F.col("b.community").alias("winner")), "id", "left")
-            .select("id", F.coalesce("winner", "community").alias("community"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("community", "old"), "id").where(
-            F.col("community") != F.col("old")
+    spark, folder = vertices.sparkSession, new_work_dir(vertices.sparkSession, "communities")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A written table carries no lineage and no constraints from earlier rounds into the next plan.
+        write_table(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    both = edges.select("src", "dst", "weight").unionByName(back)
+    links = stored(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "pairs")
+    sizes = links.groupBy("src").agg(F.sum("weight").cast("double").alias("src_size"))
+    total = float(sizes.agg(F.sum("src_size")).first()[0] or 1)
+    links = stored(links.join(sizes, "src").join(sizes.toDF("dst", "dst_size"), "dst"), "links-0")
+    merged = []
+    for step in itertools.count(1):
+        gain = F.col("weight") - F.col("src_size") * F.col("dst_size") / F.lit(total)
+        # Ties are settled alike from both sides, so the best pair of all always merges.
+        order = F.struct(-gain, F.least("src", "dst"), F.greatest("src", "dst"))
+        partner = F.struct("dst", (F.col("src_size") + F.col("dst_size")).alias("size"))
+        best = links.where((F.col("src") != F.col("dst")) & (gain > 0)).groupBy("src").agg(F.min_by(partner, order).alias("to"))
+        # A pair that chose each other is there twice, once from each side.
+        pairs = best.groupBy(F.least("src", "to.dst").alias("into"), F.greatest("src", "to.dst").alias("other")).agg(
+            F.count("*").alias("n"), F.max("to.size").alias("size")
         )
-        labels = new
-        if changed.isEmpty():
+        mergers = pairs.where("n = 2").select(F.explode(F.array("into", "other")).alias("id"), "into", "size")
+        mergers = stored(mergers, f"mergers-{step}")
+        if mergers.isEmpty():
             break
-    return labels
+        merged.append(f"{folder}/mergers-{step}")
+        for end in ("src", "dst"):
+            new = mergers.toDF(end, "into", "size")
+            links = links.join(new, end, "left").withColumns(
+                {end: F.coalesce("into", end), f"{end}_size": F.coalesce("size", f"{end}_size")}
+            ).drop("into", "size")
+        weights = [F.sum("weight").alias("weight"), F.max("src_size").alias("src_size"), F.max("dst_size").alias("dst_size")]
+        links = stored(links.groupBy("src", "dst").agg(*weights), f"links-{step}")
+    groups = vertices.select("id", F.col("id").alias("community")).distinct()
+    if not merged:
+        return groups
+    # Each id merged once, into a smaller one: follow the mergers, twice as far each time.
+    parents = spark.read.schema(mergers.schema).parquet(*merged).where(F.col("id") != F.col("into")).select("id", "into")
+    for step in itertools.count(1):
+        above = parents.select(F.col("id").alias("into"), F.col("into").alias("above"))
+        further = parents.join(above, "into", "left").select("id", F.coalesce("above", "into").alias("into"), "above")
+        further = stored(further, f"parents-{step}")
+        parents = further.select("id", "into")
+        if further.where(F.col("above").isNotNull()).isEmpty():
+            break
+    return groups.join(parents, "id", "left").select("id", F.coalesce("into", "community").alias("community"))

@@ -66,11 +66,9 @@ def zone_reachability_hops(
     return hops.select(F.col("id").alias("LocationID"), F.col("hops").cast("int").alias("Hops"))
 
 
-def zone_communities(
-    trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END, max_iterations: int = 20
-) -> DataFrame:
-    """Communities of zones with dense mutual trip flow, by weighted label
-    propagation; each community is named by one of its zone IDs."""
+def zone_communities(trips: DataFrame, start: TimeLike = D.YEAR_START, end: TimeLike = D.YEAR_END) -> DataFrame:
+    """Communities of zones that exchange more trips than their sizes would give by
+    chance; each is named by its smallest zone ID."""
     vertices, edges = trip_graph(trips, start, end)
-    labels = graph.label_propagation(vertices, edges, max_iterations=max_iterations)
+    labels = graph.communities(vertices, edges)
     return labels.select(F.col("id").alias("LocationID"), F.col("community").alias("Community"))

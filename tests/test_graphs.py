@@ -89,14 +89,45 @@ def test_pagerank_fixed_point(spark, case):
         assert abs(got[v] - rank[v]) <= 1e-6 * rank[v], v
 
 
-def test_communities_cover_every_zone(spark, case):
+def _merged(nodes, edges):
+    """Communities by merging, round by round, all pairs of groups that are each other's best partner."""
+    links = defaultdict(int)
+    for (a, b), w in edges.items():
+        links[a, b] += w
+        links[b, a] += w
+    total, group = sum(links.values()), {v: v for v in nodes}
+    while True:
+        size = defaultdict(int)
+        for (a, _), w in links.items():
+            size[a] += w
+        best = {}
+        for (a, b), w in links.items():
+            gain = w - size[a] * size[b] / total
+            if a != b and gain > 0:
+                best[a] = min(best.get(a, (0,)), (-gain, min(a, b), max(a, b), b))
+        into = {a: b[3] for a, b in best.items() if b[3] < a and best[b[3]][3] == a}
+        if not into:
+            return group
+        group = {v: into.get(g, g) for v, g in group.items()}
+        old, links = links, defaultdict(int)
+        for (a, b), w in old.items():
+            links[into.get(a, a), into.get(b, b)] += w
+
+
+def test_communities(spark, case):
     tables, (nodes, edges) = case
-    rows = jobs.zone_communities(spark, tables).collect()
-    got = {r.LocationID: r.Community for r in rows}
-    assert set(got) == nodes
-    assert set(got.values()) <= nodes
-    again = {r.LocationID: r.Community for r in jobs.zone_communities(spark, tables).collect()}
-    assert again == got
+    got = {r.LocationID: r.Community for r in jobs.zone_communities(spark, tables).collect()}
+    assert got == _merged(nodes, edges)
+    assert 1 < len(set(got.values())) < len(nodes)
+
+
+def test_two_groups_joined_by_few_trips_are_told_apart(spark):
+    inside = [(a, b, 10) for g in (range(1, 7), range(11, 17)) for a in g for b in g if a < b]
+    edges = spark.createDataFrame([*inside, (3, 14, 1), (15, 2, 2)], "src long, dst long, weight long")
+    vertices = spark.createDataFrame([(i,) for i in [*range(1, 7), *range(11, 17), 99]], "id long")
+    got = {r.id: r.community for r in graph.communities(vertices, edges).collect()}
+    assert got == {i: 1 for i in range(1, 7)} | {i: 11 for i in range(11, 17)} | {99: 99}
+    assert graph.communities(vertices.limit(0), edges.limit(0)).collect() == []
 
 
 def test_ranks_that_do_not_settle_are_an_error(spark):
