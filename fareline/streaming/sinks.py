@@ -58,7 +58,7 @@ class KeyedTable:
         """foreachBatch sink: land this batch's changed rows under its batch id,
         and every ``snapshot_every`` batches a snapshot of the whole table."""
         cols = [f.name for f in self.schema.fields]
-        _write_own_batch(batch.select(*cols), self.path, batch_id)
+        write_own_batch(batch.select(*cols), self.path, batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             spark = batch.sparkSession
             current = self._current(spark, batch_id, self._latest_snapshot(spark, batch_id - 1))
@@ -104,7 +104,7 @@ class KeyedTable:
         )
 
 
-def _batch_rows(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def batch_rows(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of a table split by batch id, or only those of batches earlier than ``before``."""
     stored = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
@@ -116,7 +116,7 @@ def _batch_rows(spark: SparkSession, path: str, schema: T.StructType, before: in
     return (rows if before is None else rows.where(F.col(BATCH_COLUMN) < before)).drop(BATCH_COLUMN)
 
 
-def _write_own_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_own_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a batch's folder; a replayed batch replaces what its first attempt left there."""
     write_table(rows, f"{path}/{BATCH_COLUMN}={batch_id}", list(partition_by))
 
@@ -139,14 +139,14 @@ class DistinctTable:
         records = with_pickup_month(batch.distinct())
         months = [r[0] for r in batch.select(month_label(PICKUP)).distinct().collect()]
         month = F.col("pickup_month")
-        seen = _batch_rows(batch.sparkSession, self.path, self.SCHEMA, before=batch_id).where(
+        seen = batch_rows(batch.sparkSession, self.path, self.SCHEMA, before=batch_id).where(
             month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False))
         ).select(*[F.col(c).alias(f"seen_{c}") for c in TRIP_COLUMNS])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in TRIP_COLUMNS])
-        _write_own_batch(records.join(seen, same, "left_anti"), self.path, batch_id, ["pickup_month"])
+        write_own_batch(records.join(seen, same, "left_anti"), self.path, batch_id, ["pickup_month"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _batch_rows(spark, self.path, self.SCHEMA).select(*TRIP_COLUMNS)
+        return batch_rows(spark, self.path, self.SCHEMA).select(*TRIP_COLUMNS)
 
 
 class HourlyCountsWithLimit:
@@ -171,25 +171,25 @@ class HourlyCountsWithLimit:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reached = _batch_rows(spark, f"{self.path}/limits", self.LIMITS, before=batch_id).agg(F.max("reached")).first()[0]
+        reached = batch_rows(spark, f"{self.path}/limits", self.LIMITS, before=batch_id).agg(F.max("reached")).first()[0]
         late = F.col(PICKUP).isNull()
         if reached is not None:
             hour_end = epoch_micros(hour_start(PICKUP)) + F.lit(3_600_000_000)
             late = late | (hour_end <= F.lit(reached - self.lateness))
         counts = batch.where(~late).groupBy(hour_start(PICKUP).alias("Hour_Start")).agg(F.count("*").alias("Trips"))
-        _write_own_batch(counts, f"{self.path}/counts", batch_id)
-        _write_own_batch(batch.where(late), f"{self.path}/late", batch_id)
+        write_own_batch(counts, f"{self.path}/counts", batch_id)
+        write_own_batch(batch.where(late), f"{self.path}/late", batch_id)
         limit = batch.agg(F.percentile_approx(epoch_micros(PICKUP), self.percentile).alias("reached"))
-        _write_own_batch(limit, f"{self.path}/limits", batch_id)
+        write_own_batch(limit, f"{self.path}/limits", batch_id)
         dropped = spark.read.schema(TRIP_SCHEMA).parquet(f"{self.path}/late/{BATCH_COLUMN}={batch_id}").count()
         if dropped:
             log.warning("batch %s dropped %d late rows", batch_id, dropped)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Pickups per hour, hours still open included."""
-        counts = _batch_rows(spark, f"{self.path}/counts", self.COUNTS)
+        counts = batch_rows(spark, f"{self.path}/counts", self.COUNTS)
         return counts.groupBy("Hour_Start").agg(F.sum("Trips").alias("Trips"))
 
     def read_late(self, spark: SparkSession) -> DataFrame:
         """The rows that came too late for their hour or have no pickup time."""
-        return _batch_rows(spark, f"{self.path}/late", TRIP_SCHEMA)
+        return batch_rows(spark, f"{self.path}/late", TRIP_SCHEMA)
