@@ -21,6 +21,7 @@ from fareline.llm import (
     token_counts,
     toxicity,
 )
+from fareline.session import new_work_dir
 
 TOXIC_FROM = 0.3
 SHARDS = 16
@@ -59,15 +60,17 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in shards of equal bytes, moved from shards by source with the fewest bytes."""
-    docs = _table(spark, folder, "documents").select(
-        "doc_id",
-        "source",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32("text").alias("text_crc32"),
+    """All documents in shards of equal bytes, from a folder of shards by source whose files are rewritten."""
+    by_source = F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int")
+    docs = _table(spark, folder, "documents").withColumn("shard", by_source)
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    shards = new_work_dir(spark, "shards")
+    resharding.write_shards(docs, f"{shards}/by-source")
+    resharding.rewrite_shards(spark, shards, size, SHARDS)
+    placed = resharding.read_shards(spark, shards, docs.schema).select(
+        "doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), "shard", by_source.alias("old_shard")
     )
-    placed = resharding.reshard(docs, F.pmod(F.xxhash64("source"), F.lit(SHARDS)), F.col("size"), SHARDS)
-    return placed.select(
+    return resharding.with_slots(placed).select(
         "doc_id",
         "size",
         "text_crc32",

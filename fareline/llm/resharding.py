@@ -13,12 +13,16 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.session import checkpoint_root
 
 #: Blocks that the documents of one size class (a power of two) in a shard are split into.
 CLASS_BLOCKS = 256
 
+#: What names a block.
+BLOCK = ["old_shard", "__class", "__block"]
+
 
 def minimum_cost_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
     """How much goes from each supply to each capacity at the least total cost.
@@ -80,12 +84,10 @@ def transfers(sizes: dict[int, int], n_shards: int) -> list[tuple[int, int, int,
     return out
 
 
-def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) -> DataFrame:
-    """``docs`` with ``old_shard``, ``size``, ``shard`` and ``slot``, its place in the shard from 0 on.
+def _assign(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) -> DataFrame:
+    """``docs`` with ``old_shard``, ``size`` and ``shard``, their block and the block's first slot.
 
-    ``old_shard`` is an integer from 0 on and ``size`` at least 1. Documents are ordered
-    by size class and a hash of ``doc_id``, so reruns agree; rows that repeat one may swap
-    slots. Columns of these names are replaced.
+    Only blocks are shuffled, so whole texts stay in the task that reads them.
     """
     checkpoint_root(docs.sparkSession)
     placed = docs.withColumns({"old_shard": old_shard.cast("int"), "size": size.cast("long")}).withColumns(
@@ -94,26 +96,52 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) ->
             "__block": F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BLOCKS)).cast("int"),
         }
     )
-    keys = ["old_shard", "__class", "__block"]
-    blocks = placed.groupBy(*keys).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).checkpoint()
+    blocks = placed.groupBy(*BLOCK).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).checkpoint()
     sizes = {r["old_shard"]: r["bytes"] for r in blocks.groupBy("old_shard").agg(F.sum("bytes").alias("bytes")).collect()}
     moves = docs.sparkSession.createDataFrame(transfers(sizes, n_shards), "of int, shard int, start long, end long")
     in_old = Window.partitionBy("old_shard").orderBy("__class", "__block")
-    in_new = Window.partitionBy("shard").orderBy("old_shard", "__class", "__block")
     middle = F.sum("bytes").over(in_old) - F.col("bytes") / 2
     plan = (
         blocks.withColumn("middle", middle)
         .join(F.broadcast(moves), F.expr("old_shard = of AND middle >= start AND middle < end"))
-        .select(*keys, "shard", (F.sum("rows").over(in_new) - F.col("rows")).alias("__first"))
-    )
-    in_block = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (
-        placed.drop("shard", "slot")
-        .withColumn("__row", F.row_number().over(in_block))
-        .join(F.broadcast(plan), keys)
-        .withColumn("slot", F.col("__first") + F.col("__row") - 1)
-        .drop("__class", "__block", "__row", "__first")
+        .select(*BLOCK, "shard", _first_slot(BLOCK).alias("__first"))
     )
+    return placed.drop("shard", "slot").join(F.broadcast(plan), BLOCK)
+
+
+def _first_slot(block: list[str]) -> Column:
+    """The slot of a block's first document, from the ``rows`` of all blocks of its shard."""
+    return F.sum("rows").over(Window.partitionBy("shard").orderBy(*block)) - F.col("rows")
+
+
+def _slot(block: list[str]) -> Column:
+    in_block = Window.partitionBy("shard", *block).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return F.col("__first") + F.row_number().over(in_block) - 1
+
+
+def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) -> DataFrame:
+    """``docs`` with ``old_shard``, ``size``, ``shard`` and ``slot``, its place in the shard from 0 on.
+
+    ``old_shard`` is an integer from 0 on and ``size`` at least 1. Documents are ordered
+    by size class and a hash of ``doc_id``, so reruns agree; rows that repeat one may swap
+    slots. Columns of these names are replaced.
+    """
+    assigned = _assign(docs, old_shard, size, n_shards)
+    return assigned.withColumn("slot", _slot(BLOCK)).drop("__class", "__block", "__first")
+
+
+def with_slots(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``slot``, each one's place in its ``shard`` from 0 on, by a hash of ``doc_id``."""
+    placed = docs.withColumn("__block", F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BLOCKS)).cast("int"))
+    blocks = placed.groupBy("shard", "__block").agg(F.count("*").alias("rows"))
+    first = blocks.select("shard", "__block", _first_slot(["__block"]).alias("__first"))
+    found = placed.join(F.broadcast(first), ["shard", "__block"])
+    return found.withColumn("slot", _slot(["__block"])).drop("__block", "__first")
+
+
+def write_shards(docs: DataFrame, folder: str) -> None:
+    """Write ``docs`` to the new ``folder``, each to a file of its ``shard``."""
+    docs.withColumn("in_shard", F.col("shard")).write.partitionBy("in_shard").parquet(folder)
 
 
 def shard_files(spark: SparkSession, folder: str) -> list[str]:
@@ -131,35 +159,43 @@ def shard_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _files_below(spark: SparkSession, folder: str) -> list[str]:
-    docs = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    docs = spark.read.schema("shard int").option("recursiveFileLookup", True).parquet(folder)
     return sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a shard folder, each once."""
-    return spark.read.parquet(*shard_files(spark, folder))
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """The documents of a shard folder, each once. One without documents needs a ``schema``."""
+    files = shard_files(spark, folder)
+    if schema is None:
+        return spark.read.parquet(*files)
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
 
 
 def rewrite_shards(spark: SparkSession, folder: str, size: Column, n_shards: int) -> None:
     """Spread the documents of ``folder`` evenly over ``n_shards`` shards.
 
     The files hold all columns, each document's ``shard`` among them. A file that loses a
-    document is written anew, with each document in a file of its shard; all
-    others stay as they are. New files go to a folder of their own, and one list of
+    document is written anew without those that leave, which go to new files of their
+    shards; all others stay as they are. New files go to a folder of their own, and one list of
     the files that count from then on is written last. A run that stops
     before leaves the earlier list in force. Files that no longer count are kept.
+    Only documents that leave their shard are shuffled.
     """
-    docs = spark.read.parquet(*shard_files(spark, folder))
+    old = shard_files(spark, folder)
+    if not old:
+        return
+    docs = spark.read.parquet(*old)
     kept = docs.withColumns({"__whole": F.struct("*"), "__file": F.col("_metadata.file_path")})
-    placed = reshard(kept, F.col("shard"), size, n_shards)
-    files = placed.groupBy("__file").agg(F.bool_or(F.col("shard") != F.col("old_shard")).alias("changed")).collect()
+    placed = _assign(kept, F.col("shard"), size, n_shards)
+    leaves = F.col("shard") != F.col("old_shard")
+    files = placed.groupBy("__file").agg(F.bool_or(leaves).alias("changed")).collect()
     changed = [(f["__file"],) for f in files if f.changed]
     if not changed:
         return
     run = f"{folder}/files-{uuid.uuid4().hex}"
     rows = placed.join(F.broadcast(spark.createDataFrame(changed, "__file string")), "__file", "left_semi")
-    rows = rows.select(F.col("shard").alias("in_shard"), "__whole.*").withColumn("shard", F.col("in_shard"))
-    rows.repartition("in_shard").write.partitionBy("in_shard").parquet(run)
+    for part, docs in (("stayed", rows.where(~leaves)), ("moved", rows.where(leaves).hint("rebalance", "shard"))):
+        write_shards(docs.select("__whole.*", F.col("shard").alias("__to")).withColumn("shard", F.col("__to")).drop("__to"), f"{run}/{part}")
     now = [f["__file"] for f in files if not f.changed] + _files_below(spark, run)
     name = f"{time.time_ns():020d}"
     spark.createDataFrame([(f,) for f in now], "file string").coalesce(1).write.parquet(f"{folder}/_lists/{name}")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fareline.llm import decontamination, line_dedup, mixing, near_dedup, quality, resharding
+from fareline.llm import decontamination, line_dedup, mixing, near_dedup, quality, queries, resharding
 from pyspark.sql import functions as F
 from tests.llm.rows import ODD_TEXTS, clashing, documents, made_up_texts
 
@@ -215,6 +215,26 @@ def test_rewritten_shards_hold_each_document_once(spark, tmp_path):
     assert before & set(resharding.shard_files(spark, folder))
 
 
+def test_even_shards_are_files(spark, tmp_path, monkeypatch):
+    shards = str(tmp_path / "shards")
+    monkeypatch.setattr(queries, "new_work_dir", lambda *_: shards)
+    docs = documents(spark, [None, "", *made_up_texts(900)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.even_shards(spark, str(tmp_path)).collect()
+    held = resharding.read_shards(spark, shards).collect()
+    assert sorted((r.doc_id, r.shard) for r in held) == sorted((r.doc_id, r.shard) for r in got)
+    assert sorted((r.doc_id, r.text or "-") for r in held) == sorted((r.doc_id, r.text or "-") for r in docs.collect())
+    assert {r.shard for r in got} == set(range(queries.SHARDS)) and any(r.shard != r.old_shard for r in got)
+    for k in range(queries.SHARDS):
+        slots = [r.slot for r in got if r.shard == k]
+        assert sorted(slots) == list(range(len(slots)))
+
+
+def test_even_shards_of_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.even_shards(spark, str(tmp_path)).collect() == []
+
+
 def test_cheapest_flow():
     flow = resharding.minimum_cost_flow([10, 4], [7, 7], [[1, 5], [0, 1]])
     assert [sum(row) for row in flow] == [10, 4] and [sum(c) for c in zip(*flow, strict=True)] == [7, 7]
