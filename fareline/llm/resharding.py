@@ -84,18 +84,23 @@ def transfers(sizes: dict[int, int], n_shards: int) -> list[tuple[int, int, int,
     return out
 
 
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """``docs``, which have ``old_shard`` and ``size``, with the other columns that name their block."""
+    return docs.withColumns(
+        {
+            "__class": -F.floor(F.log2("size")).cast("int"),
+            "__block": F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BLOCKS)).cast("int"),
+        }
+    )
+
+
 def _assign(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) -> DataFrame:
     """``docs`` with ``old_shard``, ``size`` and ``shard``, their block and the block's first slot.
 
     Only blocks are shuffled, so whole texts stay in the task that reads them.
     """
     checkpoint_root(docs.sparkSession)
-    placed = docs.withColumns({"old_shard": old_shard.cast("int"), "size": size.cast("long")}).withColumns(
-        {
-            "__class": -F.floor(F.log2("size")).cast("int"),
-            "__block": F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BLOCKS)).cast("int"),
-        }
-    )
+    placed = _in_blocks(docs.withColumns({"old_shard": old_shard.cast("int"), "size": size.cast("long")}))
     blocks = placed.groupBy(*BLOCK).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).checkpoint()
     sizes = {r["old_shard"]: r["bytes"] for r in blocks.groupBy("old_shard").agg(F.sum("bytes").alias("bytes")).collect()}
     moves = docs.sparkSession.createDataFrame(transfers(sizes, n_shards), "of int, shard int, start long, end long")
@@ -104,19 +109,20 @@ def _assign(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) ->
     plan = (
         blocks.withColumn("middle", middle)
         .join(F.broadcast(moves), F.expr("old_shard = of AND middle >= start AND middle < end"))
-        .select(*BLOCK, "shard", _first_slot(BLOCK).alias("__first"))
+        .select(*BLOCK, "shard", _first_slot().alias("__first"))
     )
     return placed.drop("shard", "slot").join(F.broadcast(plan), BLOCK)
 
 
-def _first_slot(block: list[str]) -> Column:
+def _first_slot() -> Column:
     """The slot of a block's first document, from the ``rows`` of all blocks of its shard."""
-    return F.sum("rows").over(Window.partitionBy("shard").orderBy(*block)) - F.col("rows")
+    return F.sum("rows").over(Window.partitionBy("shard").orderBy(*BLOCK)) - F.col("rows")
 
 
-def _slot(block: list[str]) -> Column:
-    in_block = Window.partitionBy("shard", *block).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return F.col("__first") + F.row_number().over(in_block) - 1
+def _with_slot(docs: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy("shard", *BLOCK).orderBy(F.xxhash64("doc_id"), "doc_id")
+    slot = F.col("__first") + F.row_number().over(in_block) - 1
+    return docs.withColumn("slot", slot).drop("__class", "__block", "__first")
 
 
 def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) -> DataFrame:
@@ -126,17 +132,18 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, n_shards: int) ->
     by size class and a hash of ``doc_id``, so reruns agree; rows that repeat one may swap
     slots. Columns of these names are replaced.
     """
-    assigned = _assign(docs, old_shard, size, n_shards)
-    return assigned.withColumn("slot", _slot(BLOCK)).drop("__class", "__block", "__first")
+    return _with_slot(_assign(docs, old_shard, size, n_shards))
 
 
 def with_slots(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``slot``, each one's place in its ``shard`` from 0 on, by a hash of ``doc_id``."""
-    placed = docs.withColumn("__block", F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BLOCKS)).cast("int"))
-    blocks = placed.groupBy("shard", "__block").agg(F.count("*").alias("rows"))
-    first = blocks.select("shard", "__block", _first_slot(["__block"]).alias("__first"))
-    found = placed.join(F.broadcast(first), ["shard", "__block"])
-    return found.withColumn("slot", _slot(["__block"])).drop("__block", "__first")
+    """Documents read from their shards with ``slot``, as ``reshard`` numbers them.
+
+    They have ``shard``, the ``old_shard`` they came from and their ``size``.
+    """
+    placed = _in_blocks(docs)
+    blocks = placed.groupBy("shard", *BLOCK).agg(F.count("*").alias("rows"))
+    first = blocks.select("shard", *BLOCK, _first_slot().alias("__first"))
+    return _with_slot(placed.join(F.broadcast(first), ["shard", *BLOCK]))
 
 
 def write_shards(docs: DataFrame, folder: str) -> None:

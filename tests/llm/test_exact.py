@@ -225,9 +225,9 @@ def test_even_shards_are_files(spark, tmp_path, monkeypatch):
     assert sorted((r.doc_id, r.shard) for r in held) == sorted((r.doc_id, r.shard) for r in got)
     assert sorted((r.doc_id, r.text or "-") for r in held) == sorted((r.doc_id, r.text or "-") for r in docs.collect())
     assert {r.shard for r in got} == set(range(queries.SHARDS)) and any(r.shard != r.old_shard for r in got)
-    for k in range(queries.SHARDS):
-        slots = [r.slot for r in got if r.shard == k]
-        assert sorted(slots) == list(range(len(slots)))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    planned = resharding.reshard(docs, F.pmod(F.xxhash64("source"), F.lit(queries.SHARDS)), size, queries.SHARDS).collect()
+    assert sorted((r.doc_id, r.shard, r.slot) for r in got) == sorted((r.doc_id, r.shard, r.slot) for r in planned)
 
 
 def test_even_shards_of_no_documents(spark, tmp_path):
