app_ride_price_check: only busy ways are cut into hours

Symptom: Finding each app ride's metered trip shuffled five times its input, and more disk than planned for.
Evidence: Over 0.11 GB 548 MB were shuffled. Every way was cut into clock hours, most hours held one row, and the table of hours that carries trips forward was as large as the trips; trips were also combined and shuffled twice.
Fix: A way is searched whole in one task. Only ways with more than 100,000 trips and rides are cut into hours and get the carried trips; the list of them has at most one row per 100,000 rows of input.
Effect: at 1 GB of input CPU 1160 -> 664 s, shuffle 5.57 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.19 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 369 -> 405 MB; at 6 GB of input CPU 5192 -> 2721 s, shuffle 31.31 -> 13.60 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 7.13 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 369 -> 377 MB; with hot keys, at 1 GB of input CPU 1115 -> 677 s, shuffle 5.36 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 407 MB.

@@ -18,6 +18,9 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 WAY = ["PULocationID", "DOLocationID"]
 
+#: Trips and rides between two zones that one task sorts together at most.
+BUSY_WAY_ROWS = 100_000
+
 #: Columns that trips and app rides share.
 RIDE_COLUMNS = [c for c in TRIP_COLUMNS if c in APP_RIDE_SCHEMA.names]
 
@@ -64,27 +67,36 @@ def app_ride_price_check(
     zones whose pickup is not after the ride's own; of several at that time the
     cheapest. All its columns are null where there is none.
 
-    Each clock hour of a way is searched on its own, so a busy way is spread over
-    many tasks. A ride with no trip before it in its hour takes the last trip
-    of the hours before, which is looked up in a table of one row per way and hour.
+    A way is searched in one task. Only a way with more than ``BUSY_WAY_ROWS`` rows is
+    cut into clock hours, which are spread over many tasks: there a ride with no trip
+    before it in its hour takes the last trip of the hours before.
     """
-    fares = in_range(trips, start, end).where("fare_amount > 0").groupBy(*WAY, PICKUP).agg(F.min("fare_amount").alias("fare"))
-    events = fares.select(*WAY, PICKUP, F.struct(F.col(PICKUP).alias("time"), "fare").alias("trip")).unionByName(
-        in_range(rides, start, end).select(*WAY, PICKUP, "ride_id", F.col("fare_amount").alias("App_Fare")),
-        allowMissingColumns=True,
+    known = " AND ".join(f"{zone} IS NOT NULL" for zone in WAY)
+    metered = in_range(trips, start, end).where(f"fare_amount > 0 AND {known}")
+    booked = in_range(rides, start, end).where(f"ride_id IS NOT NULL AND {known}")
+    ways = metered.select(*WAY).unionByName(booked.select(*WAY)).groupBy(*WAY).agg(F.count("*").alias("rows"))
+    # At most one row for every BUSY_WAY_ROWS rows of input, so it stays small enough to broadcast.
+    busy = F.broadcast(ways.where(F.col("rows") > BUSY_WAY_ROWS))
+    events = (
+        metered.groupBy(*WAY, PICKUP).agg(F.min("fare_amount").alias("fare"))
+        .unionByName(booked.select(*WAY, PICKUP, F.col("fare_amount").alias("fare"), "ride_id"), allowMissingColumns=True)
+        .join(busy, WAY, "left")
+        .select(*WAY, PICKUP, "fare", "ride_id", F.when(F.col("rows").isNotNull(), hour_start(PICKUP)).alias("hour"))
     )
-    in_hour = Window.partitionBy(*WAY, "hour").orderBy(PICKUP, F.col("ride_id").isNotNull())
-    latest = F.last("trip", ignorenulls=True)
-    seen = events.withColumn("hour", hour_start(PICKUP)).withColumn(
-        "trip", latest.over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    time = F.when(F.col("ride_id").isNull(), F.col(PICKUP))
+    trip = F.when(F.col("time").isNotNull(), F.struct("time", "fare"))
+    so_far = Window.partitionBy(*WAY, "hour").orderBy(PICKUP, F.col("ride_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = events.withColumn("time", time).withColumn("trip", F.last(trip, ignorenulls=True).over(so_far)).where("ride_id IS NOT NULL")
+    hours = (
+        events.where("hour IS NOT NULL").groupBy(*WAY, "hour")
+        .agg(F.max(time).alias("time"), F.max_by("fare", time).alias("fare")).withColumn("trip", trip)
     )
     earlier = Window.partitionBy(*WAY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = seen.groupBy(*WAY, "hour").agg(F.max("trip").alias("trip"), F.count("ride_id").alias("rides"))
-    carried = hours.select(*WAY, "hour", "rides", latest.over(earlier).alias("carried")).where("rides > 0").drop("rides")
-    found = seen.where("ride_id IS NOT NULL").join(carried, [*WAY, "hour"]).withColumn("trip", F.coalesce("trip", "carried"))
+    carried = hours.select(*WAY, "hour", F.last("trip", ignorenulls=True).over(earlier).alias("carried"))
+    found = seen.join(carried, [*WAY, "hour"], "left").withColumn("trip", F.coalesce("trip", "carried"))
     return found.select(
         "ride_id",
-        "App_Fare",
+        F.col("fare").alias("App_Fare"),
         F.col("trip.time").alias("Metered_Pickup"),
         F.col("trip.fare").alias("Metered_Fare"),
         seconds_between(F.col("trip.time"), PICKUP).alias("Seconds_Before"),

@@ -15,6 +15,7 @@ from fareline.plans import jobs, revisions, rides, shifts
 from fareline.sources.schema import APP_RIDE_SCHEMA
 from fareline.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_rows
+from tests.rows import trip, trips_df
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -26,6 +27,41 @@ def test_latest_metered_trip_before_each_ride(spark, folder):
     assert_matches_sql(jobs.app_ride_price_check(spark, folder), folder, rides.APP_RIDE_PRICE_CHECK_SQL)
 
 
+def test_busy_ways_are_searched_by_the_hour(spark, folder, monkeypatch):
+    monkeypatch.setattr(rides, "BUSY_WAY_ROWS", 2)
+    assert_matches_sql(jobs.app_ride_price_check(spark, folder), folder, rides.APP_RIDE_PRICE_CHECK_SQL)
+
+
+def test_quiet_ways_are_shuffled_once_after_their_trips_are_combined(spark, data_root):
+    plan = jobs.app_ride_price_check(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+    plan.toRdd().count()
+    ran = plan.executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("Exchange hashpartitioning") == 2
+
+
+def app_rides(spark, *changes):
+    return spark.createDataFrame([tuple((dict.fromkeys(APP_RIDE_SCHEMA.names) | c).values()) for c in changes], APP_RIDE_SCHEMA)
+
+
+@pytest.mark.parametrize("busy", [1, 100])
+def test_price_check_of_repeated_rides_and_rides_without_zone_or_id(spark, monkeypatch, busy):
+    monkeypatch.setattr(rides, "BUSY_WAY_ROWS", busy)
+    at = lambda hour, minute=0: dt.datetime(2022, 3, 10, hour, minute)
+    ride = {"ride_id": 1, "PULocationID": 4, "DOLocationID": 1, "tpep_pickup_datetime": at(15), "fare_amount": 7.0}
+    made = app_rides(
+        spark, ride, ride, ride | {"ride_id": None, "tpep_pickup_datetime": at(14)}, ride | {"ride_id": 2, "PULocationID": None},
+        ride | {"ride_id": 3, "DOLocationID": None}, ride | {"ride_id": 4, "fare_amount": None, "tpep_pickup_datetime": at(12)},
+        ride | {"ride_id": 5, "tpep_pickup_datetime": at(11, 59)}, ride | {"ride_id": 6, "tpep_pickup_datetime": None},
+    )
+    trips = trips_df(spark, [
+        trip(pickup=at(12), fare_amount=9.0), trip(pickup=at(12), fare_amount=8.0), trip(pickup=at(12), fare_amount=8.0),
+        trip(pickup=at(13), fare_amount=0.0), trip(pickup=at(13), fare_amount=None), trip(pickup=at(14), PULocationID=None),
+    ])
+    found = sorted(tuple(r) for r in rides.app_ride_price_check(made, trips).collect())
+    known = (1, 7.0, at(12), 8.0, 10800)
+    assert found == [known, known, (4, None, at(12), 8.0, 0), (5, 7.0, None, None, None)]
+
+
 def test_merged_rides_are_replaced_by_a_rerun(spark, folder, tmp_path):
     output = str(tmp_path / "rides")
     jobs.merge_ride_feeds(spark, folder, output=output)
