@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.lookups import sized_broadcast
+from fareline.operators.lookups import fits_broadcast, sized_broadcast
 from fareline.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -78,22 +78,33 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Every document's words inside benchmark passages.
+def listed_passages(docs: DataFrame, rare: DataFrame) -> DataFrame:
+    """``(doc_id, key, start, words)``: the places of documents where a window may start.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a passage), ``items``
-    (sorted ids, as text, of the items whose passages occur) and ``contaminated``.
-    A null text has no words. Rows that repeat a document get equal results, and
-    items with equal ids count as one; a null id is not listed.
+    ``rare`` is looked up on every executor while the words of a text are listed, so
+    the text itself is at hand for each place and never shuffled.
     """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    windows = item_windows(items).checkpoint()
-    rare = rarest_words(windows, docs).checkpoint()
+    loose = docs.select("doc_id", "text", F.xxhash64("text").alias("key"), loose_words(F.col("text")).alias("loose"))
+    plain = F.octet_length("text") == F.length("text")  # ASCII alone, where both kinds of words are the same
+    start = F.col("at") - F.col("offset") + 1
+    # The optimizer may take words before it drops the places that lie ahead of the text.
+    words = F.slice("all", F.greatest(start, F.lit(1)), F.col("length"))
+    return (
+        loose.select("doc_id", "key", "loose", F.when(plain, F.col("loose")).otherwise(words_of(F.col("text"))).alias("all"))
+        .select("doc_id", "key", "all", F.posexplode("loose").alias("at", "word"))
+        .join(F.broadcast(rare), "word")
+        .where(F.col("at") >= F.col("offset"))
+        .select("doc_id", "key", start.alias("start"), words.alias("words"))
+    )
+
+
+def joined_passages(docs: DataFrame, rare: DataFrame) -> DataFrame:
+    """As ``listed_passages``, for more rare words than executors can hold: words are
+    shuffled to them, and the places found are joined with the texts."""
     key = F.xxhash64("text")
     starts = (
         docs.select("doc_id", key.alias("key"), F.posexplode(loose_words(F.col("text"))).alias("at", "word"))
-        .join(sized_broadcast(rare, BROADCAST_ROWS), "word")
+        .join(rare, "word")
         .where(F.col("at") >= F.col("offset"))
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("offset") + 1).alias("start"), "length")).alias("starts"))
@@ -102,7 +113,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     candidates = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
     # Each candidate's words, read from the whole text; places near its end may give shorter ones.
-    passages = (
+    return (
         docs.withColumn("key", key)
         .join(F.broadcast(starts) if candidates <= BROADCAST_ROWS else starts, F.expr(SAME_DOCUMENT))
         .select("doc_id", "key", "starts", words_of(F.col("text")).alias("all"))
@@ -115,6 +126,21 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         )
         .select("doc_id", "key", "p.start", "p.words")
     )
+
+
+def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every document's words inside benchmark passages.
+
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a passage), ``items``
+    (sorted ids, as text, of the items whose passages occur) and ``contaminated``.
+    A null text has no words. Rows that repeat a document get equal results, and
+    items with equal ids count as one; a null id is not listed.
+    """
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
+    windows = item_windows(items).checkpoint()
+    rare = rarest_words(windows, docs).checkpoint()
+    passages = listed_passages(docs, rare) if fits_broadcast(rare, BROADCAST_ROWS) else joined_passages(docs, rare)
     hits = passages.join(sized_broadcast(windows, BROADCAST_ROWS), "words").checkpoint()
     return _summary(docs, hits)
 

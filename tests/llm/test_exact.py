@@ -117,7 +117,9 @@ def test_groups_of_links(spark):
     assert got == {**{i: 0 for i in range(51)}, 101: 101, 200: 101, 300: 101}
 
 
-def test_benchmark_passages(spark, texts):
+@pytest.mark.parametrize("limit", [decontamination.BROADCAST_ROWS, 0])
+def test_benchmark_passages(spark, texts, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", limit)
     made = made_up_texts(30, seed=2)
     items = [*made[:20], "Two words", "x", "...", None, "same words same words same words same words same words same", made[1]]
     inside = [f"{texts[20]} {items[i]}, {texts[21]}" for i in range(8)] + [made[2][: len(made[2]) // 2], "two   WORDS", "two"]
@@ -142,6 +144,16 @@ def test_benchmark_passages(spark, texts):
     assert sum(r.contaminated for r in got.values()) > 8
 
 
+def test_texts_are_not_shuffled_to_confirm_passages(spark):
+    rare = spark.createDataFrame([("two", 0, 2)], "word string, offset int, length int")
+    found = decontamination.listed_passages(documents(spark, ["Two words, two", None, "two", "x ÉTÉ TWO ÉTÉ"]), rare)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted((r.doc_id, r.start, r.words) for r in found.collect()) == [
+        (0, 1, ["two", "words"]), (0, 3, ["two"]), (2, 1, ["two"]), (3, 3, ["two", "ÉtÉ"])
+    ]
+
+
 def test_capital_greek_words_are_found_whatever_follows(spark):
     text = "ΟΔΟΣ.ΑΒΓ ΛΟΓΟΣ ΜΕΡΟΣ.ΟΔΟΣ ΤΕΛΟΣ"
     docs = documents(spark, [text, f"x ΠΟΛΟΣ.{text}.y"])
