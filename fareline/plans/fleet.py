@@ -141,27 +141,27 @@ def shared_ride_potential(
     """Per pickup zone, its trips and how many could have shared a car: another trip
     between the same two zones was picked up at most ``minutes`` earlier or later.
 
-    Repeated records are one trip. Pickups of a route are counted in slots as
-    wide as the limit. Two trips in one slot are always close enough, and a trip
-    alone in its slot needs only the last pickup before the slot and the first
-    one after it. So a busy route is reduced to one row per slot before any sort.
+    Repeated records are one trip. A route is cut into stretches of time, which are
+    spread over many tasks. A trip within the limit of a stretch's edge is looked at
+    in the next stretch too, so every trip meets its neighbours in time in one sort;
+    it is counted in its own stretch only.
     """
     if minutes < 0:
         raise ValueError("minutes must not be negative")
     limit = int(minutes * 60_000_000)
+    width = 24 * max(limit, 60_000_000)  # so about one trip in twelve is looked at twice
+    stretch = lambda at: F.expr(f"({at} - pmod({at}, {width})) div {width}")
     rides = dedupe_trips(
         in_range(trips, start, end).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
     ).select("PULocationID", "DOLocationID", epoch_micros(PICKUP).alias("at"))
-    slots = rides.groupBy(
-        "PULocationID", "DOLocationID", F.expr(f"at div {max(limit, 1)} - int(at % {max(limit, 1)} < 0)").alias("slot")
-    ).agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
-    route = Window.partitionBy("PULocationID", "DOLocationID").orderBy("slot")
-    near = (F.col("first") - F.lag("last").over(route) <= limit) | (F.lead("first").over(route) - F.col("last") <= limit)
-    shareable = F.when((F.col("n") > 1) | F.coalesce(F.col("near"), F.lit(False)), F.col("n")).otherwise(F.lit(0))
+    looked_at = rides.select("*", F.explode(F.sequence(stretch(f"(at - {limit})"), stretch(f"(at + {limit})"))).alias("stretch"))
+    route = Window.partitionBy("PULocationID", "DOLocationID", "stretch").orderBy("at")
+    near = (F.col("at") - F.lag("at").over(route) <= limit) | (F.lead("at").over(route) - F.col("at") <= limit)
     return (
-        slots.withColumn("near", near)
+        looked_at.withColumn("near", near)
+        .where(F.col("stretch") == stretch("at"))
         .groupBy("PULocationID")
-        .agg(F.sum("n").alias("Trips"), F.sum(shareable).alias("Shareable"))
+        .agg(F.count("*").alias("Trips"), F.count_if("near").alias("Shareable"))
     )
 
 

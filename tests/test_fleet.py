@@ -1,10 +1,12 @@
 """Fleet reports and the forecast backtest against DuckDB, and on hand-made rows."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from fareline.plans import fleet, jobs, models
+from fareline.sources.schema import TRIP_COLUMNS
 from tests.compare import assert_matches_sql
 from tests.rows import trip, trips_df
 
@@ -54,3 +56,26 @@ def test_shared_rides_include_the_limit_and_ignore_repeats(spark):
     assert potential(5) == [(4, 4, 2)]
     assert potential(6) == [(4, 4, 3)]
     assert potential(0) == [(4, 4, 0)]
+
+
+@pytest.mark.parametrize("minutes", [0, 5, 90, 800])
+def test_shared_rides_equal_a_comparison_of_all_pairs(spark, minutes):
+    rng = random.Random(minutes)
+    start = dt.datetime(2022, 3, 10, 5, 30)
+    rows = [
+        trip(pickup=start + dt.timedelta(minutes=rng.randrange(60 * 60)), PULocationID=rng.choice([1, 2, None]),
+             DOLocationID=rng.choice([3, 4, None]), tip_amount=rng.choice([1.0, None]))
+        for _ in range(300)
+    ]
+    rows += [trip(pickup=dt.datetime(2022, 3, 12, hour, minute), PULocationID=5) for hour, minute in [(11, 58), (12, 2), (17, 54), (18, 0)]]
+    at, zone, to = (TRIP_COLUMNS.index(c) for c in (fleet.PICKUP, "PULocationID", "DOLocationID"))
+    known = [r for r in set(rows) if None not in (r[zone], r[to])]
+    near = lambda a, b: a != b and a[zone] == b[zone] and a[to] == b[to] and abs(a[at] - b[at]) <= dt.timedelta(minutes=minutes)
+    expected = {z: (sum(r[zone] == z for r in known), sum(r[zone] == z and any(near(r, o) for o in known) for r in known)) for z in (1, 2, 5)}
+    found = fleet.shared_ride_potential(trips_df(spark, rows + rows[:50]), minutes=minutes).collect()
+    assert {r.PULocationID: (r.Trips, r.Shareable) for r in found} == expected
+
+
+def test_shared_rides_shuffle_distinct_trips_once(spark):
+    plan = fleet.shared_ride_potential(trips_df(spark, [trip()]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # repeated records, routes, totals of the zones
